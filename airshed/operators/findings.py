@@ -14,7 +14,8 @@ from airshed.functions.expressions import nan_to_null
 from airshed.operators.correlation import fired_rules, weather_correlations
 
 
-def _extremes(means: DataFrame, key: str, high: str, low: str, by: tuple[str, ...] = ()) -> DataFrame:
+def extremes(means: DataFrame, key: str, high: str, low: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Keys with the largest and smallest ``mean`` (per ``by`` group); smaller key on ties."""
     valid = means.where(F.col("mean").isNotNull())
     return (
         valid.groupBy(*by).agg(
@@ -30,18 +31,18 @@ def _pm25_mean(daily: DataFrame, *keys: str) -> DataFrame:
 
 def extreme_months(daily: DataFrame) -> DataFrame:
     """Calendar months (all years pooled) with the highest and lowest mean PM2.5."""
-    return _extremes(_pm25_mean(daily, "month"), "month", "highest_month", "lowest_month")
+    return extremes(_pm25_mean(daily, "month"), "month", "highest_month", "lowest_month")
 
 
 def extreme_months_per_year(daily: DataFrame) -> DataFrame:
     """Per year, the months with the highest and lowest mean PM2.5."""
-    return _extremes(_pm25_mean(daily, "year", "month"), "month", "highest_month",
+    return extremes(_pm25_mean(daily, "year", "month"), "month", "highest_month",
                      "lowest_month", by=("year",))
 
 
 def extreme_stations(daily: DataFrame) -> DataFrame:
     """Stations with the highest (worst) and lowest (best) mean PM2.5."""
-    return _extremes(_pm25_mean(daily, "location"), "location", "worst_station", "best_station")
+    return extremes(_pm25_mean(daily, "location"), "location", "worst_station", "best_station")
 
 
 _RULE_TEXT = {
