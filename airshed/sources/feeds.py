@@ -12,25 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.expressions import URI_TRIPLE_SLASH, file_name, normal_dir, parent_dir
+from airshed.functions.expressions import URI_TRIPLE_SLASH, normal_dir
 from airshed.schemas import RAW_TYPES, Feed
 
 
 def feed_file_predicate(raw_dir: str, feed: Feed, path: str = "source_file"):
     """True for lines read from a file directly in ``raw_dir`` whose name holds the token.
 
-    The first two conjuncts are weaker forms that Parquet can push down to
-    skip row groups (``StringStartsWith``, ``StringContains``); the last two
-    state the exact rule: no deeper folder, token in the last path segment,
-    case-sensitive.
+    The path must start with the folder, hold no further '/' after it (no
+    deeper folder) and hold the token after it (in the file name),
+    case-sensitive.  ``startswith`` and ``contains`` are pushed into the
+    Parquet scan to skip row groups; the position checks use ``locate`` rather
+    than regular expressions, so the per-row cost is a couple of byte scans.
     """
-    d = normal_dir(raw_dir)
+    prefix = normal_dir(raw_dir) + "/"
+    start = len(prefix) + 1
     c = F.col(path)
     return (
-        c.startswith(d + "/")
+        c.startswith(prefix)
         & c.contains(feed.token)
-        & (parent_dir(c) == F.lit(d))
-        & file_name(c).contains(feed.token)
+        & (F.locate("/", c, start) == 0)
+        & (F.locate(feed.token, c, start) > 0)
     )
 
 

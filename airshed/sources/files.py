@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.expressions import normal_dir, parent_dir
+from airshed.functions.expressions import normal_dir
 from airshed.schemas import FEEDS
 
 LISTING_SCHEMA = T.StructType([
@@ -26,7 +26,9 @@ LISTING_SCHEMA = T.StructType([
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """List every file under ``root`` recursively, zero-byte files included.
 
-    Uses the Hadoop FileSystem API, so any URI Spark can read works
+    Paths are reported under ``root`` as written by the caller, so the
+    listing can be filtered with the same folder string.  Uses the Hadoop
+    FileSystem API, so any URI Spark can read works
     (``file:``, ``hdfs:``, ``s3a:`` ...).  Listing is metadata work done where
     Spark's own file sources do it; the result is a DataFrame so the rest of
     the job stays distributed.  Spark's ``binaryFile`` source is not used
@@ -37,6 +39,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         raise FileNotFoundError(f"raw folder does not exist: {root}")
+    qualified = normal_dir(fs.makeQualified(hpath).toString()) + "/"
+    shown = normal_dir(root) + "/"
     it = fs.listFiles(hpath, True)
     rows = []
     import datetime as _dt
@@ -44,8 +48,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     while it.hasNext():
         st = it.next()
         p = st.getPath()
+        full = normal_dir(p.toString())
+        # paths are reported under the root as the caller wrote it
+        path = shown + full[len(qualified):] if full.startswith(qualified) else full
         rows.append((
-            p.toString(),
+            path,
             p.getName(),
             int(st.getLen()),
             _dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, _dt.UTC).replace(tzinfo=None),
@@ -54,7 +61,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _top_level(path_col, raw_dir: str):
-    return parent_dir(path_col) == F.lit(normal_dir(raw_dir))
+    prefix = normal_dir(raw_dir) + "/"
+    return path_col.startswith(prefix) & (F.locate("/", path_col, len(prefix) + 1) == 0)
 
 
 def select_feed_files(listing: DataFrame, raw_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def select_feed_files(listing: DataFrame, raw_dir: str) -> DataFrame:
     feeds = F.array(*[F.when(F.col("file_name").contains(f.token), F.lit(f.name)) for f in FEEDS])
     return (
         listing
-        .where(F.col("path").startswith(normal_dir(raw_dir) + "/") & _top_level(F.col("path"), raw_dir))
+        .where(_top_level(F.col("path"), raw_dir))
         .select(F.explode(feeds).alias("feed"), "path", "bytes")
         .where(F.col("feed").isNotNull())
     )
