@@ -176,3 +176,35 @@ def approx_station_counts(daily: DataFrame, lg_k: int = 12) -> DataFrame:
         F.hll_sketch_estimate(
             F.hll_sketch_agg(F.xxhash64("location", "date"), lg_k)).alias("station_days"),
     )
+
+
+#: Daily limit values in µg/m³: the EU PM10 24-hour limit (50, at most 35
+#: exceedance days per calendar year) and the WHO 2021 PM2.5 24-hour
+#: guideline (15).
+PM10_DAILY_LIMIT = 50.0
+PM10_ALLOWED_DAYS = 35
+PM25_DAILY_GUIDELINE = 15.0
+
+
+def limit_exceedances(daily: DataFrame, pm10_limit: float = PM10_DAILY_LIMIT,
+                      pm25_limit: float = PM25_DAILY_GUIDELINE,
+                      allowed_days: int = PM10_ALLOWED_DAYS) -> DataFrame:
+    """Per station and year: stored days, days over the PM10 limit and the PM2.5 guideline.
+
+    A station-day's level is the mean of its distinct stored rows (a site
+    stored at two positions on one day is averaged; a row published twice
+    counts once).  A day exceeds when its level is strictly above the limit.
+    ``pm10_compliant`` is true when PM10 exceedance days do not pass
+    ``allowed_days``.
+    """
+    days = (daily.select("location", "date", "avg_PM10", "avg_PM2_5", "lat", "lon").distinct()
+            .groupBy("location", "date")
+            .agg(F.avg(nan_to_null("avg_PM10")).alias("pm10"), F.avg(nan_to_null("avg_PM2_5")).alias("pm25")))
+    return (
+        days.groupBy("location", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("days"),
+             F.count_if(F.col("pm10") > pm10_limit).alias("pm10_days_over"),
+             F.count_if(F.col("pm25") > pm25_limit).alias("pm25_days_over"),
+             F.max("pm10").alias("max_pm10"))
+        .withColumn("pm10_compliant", F.col("pm10_days_over") <= allowed_days)
+    )

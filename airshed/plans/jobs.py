@@ -279,6 +279,11 @@ def summary_stats_all_periods(spark, tables_dir):
     return statistics.summary_stats(daily_store(spark, tables_dir), by=("year", "month"))
 
 
+def limit_exceedances(spark, tables_dir):
+    """Per station and year, days over the PM10 daily limit and the PM2.5 guideline."""
+    return statistics.limit_exceedances(daily_store(spark, tables_dir))
+
+
 def approx_period_quartiles(spark, tables_dir):
     """Approximate quartiles of the five metrics per year and month."""
     return statistics.approx_quartiles(daily_store(spark, tables_dir))
