@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import clean_feed, feed_rejects, is_clean
 from airshed.operators.pairing import daily_from_key_sums, key_sums
-from airshed.schemas import FEEDS, POLLUTION, WEATHER
+from airshed.schemas import DAY_KEYS, FEEDS, POLLUTION, WEATHER
 from airshed.sources.feeds import read_feed_csv, select_feed_rows
 from airshed.sources.files import feed_file_counts
 from airshed.sources.store import publish_daily, read_daily, write_daily
@@ -65,9 +65,9 @@ def run_report(listing: DataFrame, raw_dir: str, pm_selected: DataFrame,
                wx_selected: DataFrame) -> DataFrame:
     """Per feed: files with data, lines read, clean lines, paired lines, daily rows.
 
-    Lines are counted in one pass over both feeds; pairing comes from the
-    same co-grouped key sums the ETL uses; the daily row count is a scalar
-    subquery.  The small per-feed tables are joined on ``feed``.
+    Lines are counted in one pass over both feeds; pairing and the daily row
+    count come from one pass over the same co-grouped key sums the ETL uses.
+    The per-feed tables (two rows each) are joined on ``feed``.
     """
     def tagged(rows: DataFrame, feed) -> DataFrame:
         return rows.select(F.lit(feed.name).alias("feed"), is_clean(feed).alias("clean"))
@@ -76,13 +76,18 @@ def run_report(listing: DataFrame, raw_dir: str, pm_selected: DataFrame,
             .groupBy("feed").agg(F.count(F.lit(1)).alias("rows_read"),
                                  F.count_if("clean").alias("rows_clean")))
     keys = key_sums(clean_feed(pm_selected, POLLUTION), clean_feed(wx_selected, WEATHER))
-    paired = keys.agg(
-        F.coalesce(F.sum(F.when(F.col("wx_n") > 0, F.col("pm_n"))), F.lit(0)).alias("pollution"),
-        F.coalesce(F.sum(F.when(F.col("pm_n") > 0, F.col("wx_n"))), F.lit(0)).alias("weather"),
-    ).select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("feed"), F.col(f.name).cast("bigint").alias("rows_paired"))
+    # One pass over the key sums: pairing per day, then totals.  A day is a
+    # daily row when at least one of its keys has lines in both feeds.
+    per_day = keys.groupBy(*DAY_KEYS).agg(
+        F.sum(F.when(F.col("wx_n") > 0, F.col("pm_n")).otherwise(0)).alias("pm_paired"),
+        F.sum(F.when(F.col("pm_n") > 0, F.col("wx_n")).otherwise(0)).alias("wx_paired"))
+    totals = per_day.agg(
+        F.coalesce(F.sum("pm_paired"), F.lit(0)).cast("bigint").alias("pollution"),
+        F.coalesce(F.sum("wx_paired"), F.lit(0)).cast("bigint").alias("weather"),
+        F.count_if(F.col("pm_paired") > 0).alias("daily_rows"))
+    paired = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("feed"), F.col(f.name).alias("rows_paired"), F.col("daily_rows"))
         for f in FEEDS])))
-    daily_rows = daily_from_key_sums(keys).agg(F.count(F.lit(1))).scalar()
     return (
         feed_file_counts(listing, raw_dir)
         .join(read, "feed", "left").join(paired, "feed", "left")
@@ -90,7 +95,7 @@ def run_report(listing: DataFrame, raw_dir: str, pm_selected: DataFrame,
                 F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
                 F.coalesce("rows_clean", F.lit(0)).alias("rows_clean"),
                 F.coalesce("rows_paired", F.lit(0)).alias("rows_paired"),
-                daily_rows.alias("daily_rows"))
+                F.coalesce("daily_rows", F.lit(0)).alias("daily_rows"))
     )
 
 
