@@ -11,7 +11,7 @@ from airshed.functions.expressions import (
     label2,
     month_abbr,
     nan_to_null,
-    parent_dir,
+    normal_uri,
     pearson,
     period_label,
     round2,
@@ -25,7 +25,7 @@ __all__ = [
     "label2",
     "month_abbr",
     "nan_to_null",
-    "parent_dir",
+    "normal_uri",
     "pearson",
     "period_label",
     "round2",

@@ -85,9 +85,9 @@ def trim_space(c: str | Column) -> Column:
 URI_TRIPLE_SLASH = r"^([A-Za-z][A-Za-z0-9+.\-]*):///"
 
 
-def _normal_uri(c: Column) -> Column:
-    # 'file:///x' and 'file:/x' name the same file; keep the short form.
-    return F.regexp_replace(c, URI_TRIPLE_SLASH, "$1:/")
+def normal_uri(c: str | Column) -> Column:
+    """A path column with 'scheme:///x' written as 'scheme:/x' (the same file)."""
+    return F.regexp_replace(_col(c), URI_TRIPLE_SLASH, "$1:/")
 
 
 def file_name(path: str | Column) -> Column:
@@ -95,11 +95,6 @@ def file_name(path: str | Column) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
-def parent_dir(path: str | Column) -> Column:
-    """Folder part of a path or URI without the trailing slash."""
-    return _normal_uri(F.regexp_replace(_col(path), r"/[^/]*$", ""))
-
-
 def normal_dir(directory: str) -> str:
     """A folder given as text, in the form ``parent_dir`` produces."""
     import re

@@ -23,8 +23,8 @@ class Feed:
     ``token`` selects the feed's files by a case-sensitive substring of the
     file name.  ``measures`` are the raw measure columns a clean row must
     carry; ``renames`` maps raw measure names to the names used after
-    cleaning.  ``header`` is the declared column order of the raw CSV files
-    and ``types`` their declared Spark types (columns not listed are strings).
+    cleaning.  ``header`` is the declared column order of the raw CSV files;
+    their Spark types are declared in ``RAW_TYPES``.
     """
 
     name: str

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.expressions import URI_TRIPLE_SLASH, normal_dir
+from airshed.functions.expressions import normal_dir, normal_uri
 from airshed.schemas import RAW_TYPES, Feed
 
 
@@ -77,7 +77,7 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
             cols.append(c)
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in cols]
-    source = F.regexp_replace(F.col("_metadata.file_path"), URI_TRIPLE_SLASH, "$1:/")
+    source = normal_uri(F.col("_metadata.file_path"))
     out = raw.select(*typed, source.alias("source_file"))
     return select_feed_rows(out, qualify(spark, raw_dir), feed)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.expressions import URI_TRIPLE_SLASH
+from airshed.functions.expressions import normal_uri
 from airshed.schemas import RAW_TYPES, READING_SCHEMA, Feed, POLLUTION, WEATHER
 from airshed.sources.feeds import select_feed_rows
 
@@ -41,7 +41,7 @@ def feed_line_stream(spark: SparkSession, path: str, feed: Feed, raw_dir: str,
            .option("pathGlobFilter", f"*{feed.token}*").csv(path))
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in feed.header]
-    source = F.regexp_replace(F.col("_metadata.file_path"), URI_TRIPLE_SLASH, "$1:/")
+    source = normal_uri(F.col("_metadata.file_path"))
     return select_feed_rows(raw.select(*typed, source.alias("source_file")), raw_dir, feed)
 
 

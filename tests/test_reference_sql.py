@@ -8,10 +8,12 @@ tables run against a fresh folder.
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
 from airshed.plans import jobs, reference_sql
+from tests.conftest import data_root
 from tests.frames import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 # Jobs that need an existing stored table to modify, or are streams, have their
@@ -24,14 +26,17 @@ CASES = sorted(
 )
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    # sf0.01 is the regular data; odd repeats rows and keys and has nulls
+    folder = os.path.join(data_root(), request.param)
+    return folder, duck(folder)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf001, con, name):
-    actual = getattr(jobs, name)(spark, sf001)
+def test_matches_reference_sql(spark, tables, name):
+    folder, con = tables
+    actual = getattr(jobs, name)(spark, folder)
     assert_same_rows(rows_of_spark(actual), rows_of_duck(con, reference_sql(name)), what=name)
 
 
