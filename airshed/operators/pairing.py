@@ -107,3 +107,27 @@ def join_coverage(keys: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("wx_n") > 0, F.col("pm_n")).otherwise(0)).alias("pm_paired"),
         F.sum(F.when(F.col("pm_n") > 0, F.col("wx_n")).otherwise(0)).alias("weather_paired"),
     )
+
+
+def hourly_profile(keys: DataFrame) -> DataFrame:
+    """Mean of each measure per hour of day over all matching pairs, pooling days and sites.
+
+    Computed from :func:`key_sums` output with the same pair weighting as the
+    daily means, so no pair is materialised.  Output ``hour, pairs`` and the
+    five means, ordered by hour.
+    """
+    pairs = F.col("pm_n") * F.col("wx_n")
+    sums = {
+        "avg_PM10": F.sum(F.col("wx_n") * F.col("sum_PM10")),
+        "avg_PM2_5": F.sum(F.col("wx_n") * F.col("sum_PM2_5")),
+        "avg_temperature": F.sum(F.col("pm_n") * F.col("sum_temperature")),
+        "avg_humidity": F.sum(F.col("pm_n") * F.col("sum_humidity")),
+        "avg_pressure": F.sum(F.col("pm_n") * F.col("sum_pressure")),
+    }
+    return (
+        keys.where((F.col("pm_n") > 0) & (F.col("wx_n") > 0))
+        .groupBy(F.hour("timestamp").alias("hour"))
+        .agg(F.sum(pairs).alias("pairs"), *[v.alias(k) for k, v in sums.items()])
+        .select("hour", "pairs", *[(F.col(k) / F.col("pairs")).alias(k) for k in sums])
+        .orderBy("hour")
+    )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from airshed.operators import correlation, findings as findings_ops, quality, selection, statistics
 from airshed.operators.cleaning import clean_feed
-from airshed.operators.pairing import join_coverage as coverage_of, joined_readings as pairs_of, key_sums
+from airshed.operators.pairing import hourly_profile as hourly_of, join_coverage as coverage_of
+from airshed.operators.pairing import joined_readings as pairs_of, key_sums
 from airshed.plans import etl, maintenance
 from airshed.plans.workspace import new_table_path
 from airshed.schemas import POLLUTION, WEATHER
@@ -146,6 +147,12 @@ def load_daily_store(spark, tables_dir):
     return daily_store(spark, tables_dir)
 
 
+def hourly_profile(spark, tables_dir, raw_dir=ARCHIVE_DIR):
+    """Mean measures per hour of day over all paired readings: the daily cycle."""
+    return hourly_of(key_sums(clean_pollution(spark, tables_dir, raw_dir),
+                              clean_weather(spark, tables_dir, raw_dir)))
+
+
 # ------------------------------------------------------------- data quality
 
 def join_coverage(spark, tables_dir, raw_dir=ARCHIVE_DIR):
