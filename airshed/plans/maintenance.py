@@ -37,6 +37,23 @@ def touched_months(listing: DataFrame, raw_dir: str, pm_lines: DataFrame,
             .distinct())
 
 
+def month_ranges(months: list[tuple[int, int]], column: str = "timestamp"):
+    """A predicate true for timestamps inside any of the given (year, month) pairs.
+
+    Written as half-open literal ranges, so Parquet scans can skip row groups
+    whose time range misses every month.
+    """
+    import datetime as dt
+
+    cond = F.lit(False)
+    for y, m in sorted(months):
+        start = dt.datetime(y, m, 1)
+        end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
+        cond = cond | ((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
+                       & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+    return cond
+
+
 def refresh_daily(spark: SparkSession, listing: DataFrame, raw_dir: str, pm_lines: DataFrame,
                   wx_lines: DataFrame, cutoff, store_path: str) -> DataFrame:
     """Recompute only the months new raw files touch, from all files, and replace them.
@@ -44,19 +61,16 @@ def refresh_daily(spark: SparkSession, listing: DataFrame, raw_dir: str, pm_line
     A file is new when the listing says it was modified after ``cutoff``.
     Each touched month is recomputed from every selected line of every file
     whose reading falls in it, so late lines join their day; other months are
-    not read or rewritten.  The touched-month set is bounded by the calendar,
-    so filtering the feeds by it is a broadcast semi-join.
+    not rewritten.  The touched months are bounded by the calendar, so they
+    are brought to the driver and turned into literal time ranges that the
+    Parquet scan can use to skip row groups.
     """
-    months = F.broadcast(touched_months(listing, raw_dir, pm_lines, wx_lines, cutoff))
-    pm, wx = selected_feeds(pm_lines, wx_lines, raw_dir)
-
-    def in_months(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("_y", F.year("timestamp")).withColumn("_m", F.month("timestamp"))
-                .join(months.withColumnRenamed("year", "_y").withColumnRenamed("month", "_m"),
-                      ["_y", "_m"], "left_semi")
-                .drop("_y", "_m"))
-
-    write_daily(daily_table(in_months(pm), in_months(wx)), store_path, replace="partitions")
+    months = [(r["year"], r["month"]) for r in
+              touched_months(listing, raw_dir, pm_lines, wx_lines, cutoff).collect()]
+    if months:
+        pm, wx = selected_feeds(pm_lines, wx_lines, raw_dir)
+        in_months = month_ranges(months)
+        write_daily(daily_table(pm.where(in_months), wx.where(in_months)), store_path, replace="partitions")
     return read_daily(spark, store_path)
 
 
