@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.plans.workspace import shared_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -47,6 +49,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     # reliable checkpoint makes them read identical rows (a recomputed
     # floating-point aggregate could otherwise differ in its last bit and
     # move a row across a range boundary between the two reads).
+    shared_dir(spark)  # makes sure a checkpoint folder is configured
     stable = df.checkpoint(eager=True)
     ordered = (
         stable.repartitionByRange(n, *order)

@@ -10,6 +10,7 @@ from airshed.schemas import DAY_KEYS, METRICS
 from airshed.sources.files import select_feed_files
 from airshed.sources.store import read_daily, write_daily
 from airshed.plans.etl import daily_table, selected_feeds
+from airshed.plans.workspace import shared_dir
 
 
 def upsert_daily(spark: SparkSession, fresh: DataFrame, store_path: str) -> DataFrame:
@@ -43,14 +44,11 @@ def month_ranges(months: list[tuple[int, int]], column: str = "timestamp"):
     Written as half-open literal ranges, so Parquet scans can skip row groups
     whose time range misses every month.
     """
-    import datetime as dt
-
     cond = F.lit(False)
     for y, m in sorted(months):
-        start = dt.datetime(y, m, 1)
-        end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
-        cond = cond | ((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+        start = F.lit(f"{y:04d}-{m:02d}-01 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{y + (m == 12):04d}-{m % 12 + 1:02d}-01 00:00:00").cast("timestamp_ntz")
+        cond = cond | ((F.col(column) >= start) & (F.col(column) < end))
     return cond
 
 
@@ -82,6 +80,7 @@ def rewrite_deduplicated(spark: SparkSession, path: str) -> DataFrame:
     month is then replaced in place (dynamic overwrite), so months never
     vanish even if the job is interrupted between partitions.
     """
+    shared_dir(spark)  # makes sure a checkpoint folder is configured
     distinct_rows = dedup_daily(read_daily(spark, path)).checkpoint(eager=True)
     write_daily(distinct_rows, path, replace="partitions")
     return read_daily(spark, path)

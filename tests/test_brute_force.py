@@ -16,6 +16,7 @@ from airshed.schemas import DAILY_SCHEMA
 
 
 def _daily_rows(n, seed=7, stations=40):
+    # made-up daily rows: PM2.5 falls with temperature and humidity plus noise
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
