@@ -171,3 +171,47 @@ def republished_months(daily: DataFrame) -> DataFrame:
 def dedup_daily(daily: DataFrame) -> DataFrame:
     """Each distinct stored row once (all eleven columns equal; NaN equals NaN)."""
     return daily.select(*DAILY_COLUMNS).distinct()
+
+
+#: Fault signatures of the sensor models.  An SDS011 reports 999.9 µg/m³ when
+#: it saturates; a BME280 reports -145.75 °C when its reading fails.
+PM_CEILING = 999.9
+BME280_ERROR_TEMPERATURE = -145.75
+
+
+def fault_readings(pollution_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
+    """Per (feed, sensor): readings and how many carry a known fault value.
+
+    Cleaning keeps fault values (it removes missing data only), so they flow
+    into the daily means; this view shows which sensors produce them.
+    Particulate faults: PM10 or PM2.5 at the sensor ceiling, or negative.
+    Weather faults: the error temperature, zero pressure, humidity stuck at
+    exactly 100 %.  A reading counts once in ``faulty`` however many faults
+    it has.
+    """
+    p1, p2 = F.col("P1"), F.col("P2")
+    pm = pollution_rows.select(
+        F.lit(POLLUTION.name).alias("feed"), "sensor_id",
+        # NaN sorts above every number, so it is excluded explicitly
+        ((is_present(p1) & (p1 >= PM_CEILING)) | (is_present(p2) & (p2 >= PM_CEILING))).alias("at_ceiling"),
+        ((p1 < 0) | (p2 < 0)).alias("negative"),
+        F.lit(False).alias("error_temperature"), F.lit(False).alias("zero_pressure"),
+        F.lit(False).alias("saturated_humidity"))
+    wx = weather_rows.select(
+        F.lit(WEATHER.name).alias("feed"), "sensor_id",
+        F.lit(False).alias("at_ceiling"), F.lit(False).alias("negative"),
+        (F.col("temperature") == BME280_ERROR_TEMPERATURE).alias("error_temperature"),
+        (F.col("pressure") == 0).alias("zero_pressure"),
+        (F.col("humidity") == 100).alias("saturated_humidity"))
+    flags = ("at_ceiling", "negative", "error_temperature", "zero_pressure", "saturated_humidity")
+    # null comparisons (missing measures) count as no fault
+    both = pm.unionByName(wx).select("feed", "sensor_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f)
+                                                            for f in flags])
+    any_fault = F.lit(False)
+    for f in flags:
+        any_fault = any_fault | F.col(f)
+    return both.groupBy("feed", "sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(any_fault).alias("faulty"),
+        *[F.count_if(f).alias(f) for f in flags],
+    )

@@ -184,6 +184,11 @@ def sensor_inventory(spark, tables_dir):
     return quality.sensor_inventory(pm_lines(spark, tables_dir), weather_lines(spark, tables_dir))
 
 
+def fault_readings(spark, tables_dir):
+    """Per sensor, readings carrying a known fault value (kept by cleaning)."""
+    return quality.fault_readings(pm_lines(spark, tables_dir), weather_lines(spark, tables_dir))
+
+
 def moved_stations(spark, tables_dir):
     """Positions of sites reported at more than one position."""
     return quality.moved_stations(pm_lines(spark, tables_dir))
