@@ -71,10 +71,7 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     missing = [c for c in ("location", "lat", "lon", "timestamp", *feed.measures) if c not in raw.columns]
     if missing:
         raise ValueError(f"{feed.name} files lack required columns {missing}")
-    cols = [c for c in feed.header if c in raw.columns] or list(raw.columns)
-    for c in ("location", "lat", "lon", "timestamp", *feed.measures):
-        if c not in cols:
-            cols.append(c)
+    cols = [c for c in feed.header if c in raw.columns]
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in cols]
     source = normal_uri(F.col("_metadata.file_path"))

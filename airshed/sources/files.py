@@ -8,6 +8,8 @@ the files that hold data and summarise the folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +45,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     shown = normal_dir(root) + "/"
     it = fs.listFiles(hpath, True)
     rows = []
-    import datetime as _dt
-
     while it.hasNext():
         st = it.next()
         p = st.getPath()
@@ -55,7 +55,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             path,
             p.getName(),
             int(st.getLen()),
-            _dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, _dt.UTC).replace(tzinfo=None),
+            dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, dt.UTC).replace(tzinfo=None),
         ))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 

@@ -39,7 +39,9 @@ def write_daily(daily: DataFrame, path: str, replace: str = "table") -> None:
 
     The ``rebalance`` hint lets adaptive execution size the write tasks by
     partition: small months are coalesced, large ones split, so file counts
-    stay proportional to data rather than to upstream task counts.
+    stay proportional to data rather than to upstream task counts.  Rows are
+    sorted by station and day within each file, so Parquet row-group
+    statistics let station filters (trends, per-station views) skip data.
     """
     if replace not in ("table", "partitions"):
         raise ValueError("replace must be 'table' or 'partitions'")
@@ -47,6 +49,7 @@ def write_daily(daily: DataFrame, path: str, replace: str = "table") -> None:
     (
         daily.select(*DAILY_COLUMNS)
         .hint("rebalance", "year", "month")
+        .sortWithinPartitions("year", "month", "location", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("year", "month")
