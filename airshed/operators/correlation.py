@@ -27,21 +27,29 @@ def correlation_matrix(daily: DataFrame, by: Sequence[str] = (),
                        metrics: Sequence[str] = METRICS) -> DataFrame:
     """Pearson matrix of the metrics, one row per ordered pair, rounded to 2 places.
 
-    Only the upper triangle is aggregated (15 coefficients for 5 metrics, in
-    one pass); the lower triangle mirrors it.  ``by`` computes one matrix per
-    group, e.g. per year.
+    Each row is unpivoted into the upper-triangle pairs (15 for 5 metrics)
+    and one three-moment aggregate runs per pair, instead of 45 aggregates
+    side by side; the partial aggregation still combines map-side, so the
+    shuffle carries one row per pair (and group) per task.  The lower
+    triangle mirrors the upper.  ``by`` computes one matrix per group, e.g.
+    per year.
     """
     pairs = list(combinations_with_replacement(range(len(metrics)), 2))
-    name = {p: f"_c{p[0]}_{p[1]}" for p in pairs}
-    grouped = daily.groupBy(*by).agg(*[pearson(metrics[i], metrics[j]).alias(name[(i, j)])
-                                       for i, j in pairs])
-    rows = []
-    for i, mx in enumerate(metrics):
-        for j, my in enumerate(metrics):
-            src = name[(min(i, j), max(i, j))]
-            rows.append(F.struct(F.lit(mx).alias("metric_x"), F.lit(my).alias("metric_y"),
-                                 round2(F.col(src)).alias("correlation")))
-    return grouped.select(*by, F.inline(F.array(*rows)))
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(metrics[i]).alias("x"), F.col(metrics[j]).alias("y"))
+        for i, j in pairs
+    ])
+    upper = (daily.select(*by, F.inline(cells))
+             .groupBy(*by, "i", "j").agg(pearson("x", "y").alias("r")))
+    both = F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")))) \
+        .otherwise(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                           F.struct(F.col("j").alias("a"), F.col("i").alias("b"))))
+    names = F.array(*[F.lit(m) for m in metrics])
+    return (upper.select(*by, "r", F.explode(both).alias("cell"))
+            .select(*by, F.element_at(names, F.col("cell.a") + 1).alias("metric_x"),
+                    F.element_at(names, F.col("cell.b") + 1).alias("metric_y"),
+                    round2("r").alias("correlation")))
 
 
 def weather_correlations(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -62,23 +62,29 @@ def late_rows(pollution_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
     """Per raw file, readings whose month differs from the month in the file name.
 
     The file month is the leading 'YYYY-MM' of the file name; files without a
-    valid one (no prefix, or a month outside 1-12) are skipped.
+    valid one (no prefix, or a month outside 1-12) are skipped.  Lines are
+    first counted per (file, reading year-month) with integer keys only, so
+    the name parsing and text comparison run once per file and month rather
+    than once per line.
     """
     def tagged(rows: DataFrame, feed: Feed) -> DataFrame:
         return rows.select(F.lit(feed.name).alias("feed"), "source_file", "timestamp")
 
     both = tagged(pollution_rows, POLLUTION).unionByName(tagged(weather_rows, WEATHER))
+    per_month = both.groupBy("feed", "source_file", F.year("timestamp").alias("y"),
+                             F.month("timestamp").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"))
     name = file_name("source_file")
     month_num = F.regexp_extract(name, _FILE_MONTH, 2)
     fm = F.when((month_num != "") & month_num.cast("int").between(1, 12),
                 F.regexp_extract(name, _FILE_MONTH, 0))
-    other = F.col("timestamp").isNotNull() & (F.date_format("timestamp", "yyyy-MM") != F.col("file_month"))
+    other = F.col("y").isNotNull() & (F.format_string("%04d-%02d", "y", "m") != F.col("file_month"))
     return (
-        both.withColumn("file_month", fm).where(F.col("file_month").isNotNull())
+        per_month.withColumn("file_month", fm).where(F.col("file_month").isNotNull())
         .groupBy("feed", "source_file", "file_month")
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.count_if(other).alias("other_month_rows"),
-             F.min(F.when(other, F.col("timestamp"))).alias("earliest"))
+        .agg(F.sum("n").alias("rows"),
+             F.coalesce(F.sum(F.when(other, F.col("n"))), F.lit(0)).alias("other_month_rows"),
+             F.min(F.when(other, F.col("first"))).alias("earliest"))
         .where(F.col("other_month_rows") > 0)
     )
 
@@ -105,11 +111,15 @@ def repeated_lines(rows: DataFrame, feed_name: str) -> DataFrame:
 
 
 def sensor_inventory(pollution_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
-    """One row per (feed, sensor): sites, first and last reading, counts, model names."""
+    """One row per (feed, sensor): sites, first and last reading, counts, model names.
+
+    Model names are collected raw (a sensor has a handful of spellings) and
+    normalised afterwards on that small set, so no string function runs per
+    line.
+    """
     def tagged(rows: DataFrame, feed: Feed) -> DataFrame:
         return rows.select(F.lit(feed.name).alias("feed"), "sensor_id", "location", "timestamp",
-                           F.upper(trim_space("sensor_type")).alias("sensor_type"),
-                           _incomplete(feed).alias("incomplete"))
+                           "sensor_type", _incomplete(feed).alias("incomplete"))
 
     both = tagged(pollution_rows, POLLUTION).unionByName(tagged(weather_rows, WEATHER))
     return both.groupBy("feed", "sensor_id").agg(
@@ -118,8 +128,10 @@ def sensor_inventory(pollution_rows: DataFrame, weather_rows: DataFrame) -> Data
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if("incomplete").alias("incomplete"),
-        F.array_sort(F.collect_set("sensor_type")).alias("sensor_types"),
-    )
+        F.collect_set("sensor_type").alias("_types"),
+    ).select("feed", "sensor_id", "locations", "first_ts", "last_ts", "readings", "incomplete",
+             F.array_sort(F.array_distinct(F.transform("_types", lambda t: F.upper(trim_space(t)))))
+             .alias("sensor_types"))
 
 
 def daily_reading_counts(pollution_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
