@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.expressions import file_name, is_present, trim_space
 from airshed.operators.cleaning import clean_feed, is_clean
+from airshed.operators.ranking import global_rank
 from airshed.schemas import DAILY_COLUMNS, JOIN_KEYS, POLLUTION, WEATHER, Feed
 
 
@@ -89,6 +90,11 @@ def late_rows(pollution_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
     )
 
 
+#: Largest number of distinct source files whose name-to-rank table is
+#: broadcast (about 100 bytes a file); beyond it the table is shuffle-joined.
+BROADCAST_FILES_LIMIT = 200_000
+
+
 def repeated_lines(rows: DataFrame, feed_name: str) -> DataFrame:
     """Per source file, lines that repeat an earlier line of the same feed.
 
@@ -97,14 +103,25 @@ def repeated_lines(rows: DataFrame, feed_name: str) -> DataFrame:
     the first copy of each distinct line is original and every other copy is
     a repeat, so ``repeated(f) = rows(f) - originals(f)`` where
     ``originals(f)`` counts the distinct lines whose smallest file is ``f``.
-    Two aggregations replace any pairwise comparison.
+
+    File names are replaced by their rank in name order before the lines are
+    grouped, so the smallest file of a line is a ``min`` over a number: a
+    hash aggregation with map-side combining instead of a sort of every line
+    by its content.  The rank table (one row per file) is broadcast when its
+    counted size is within :data:`BROADCAST_FILES_LIMIT`, and joined by
+    shuffle otherwise.
     """
     content = [c for c in rows.columns if c != "source_file"]
     per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    originals = (rows.groupBy(*content).agg(F.min("source_file").alias("source_file"))
-                 .groupBy("source_file").agg(F.count(F.lit(1)).alias("_originals")))
+    ranked = global_rank(per_file, [F.col("source_file").asc_nulls_first()], rank_col="file_rank")
+    names = ranked.select(F.col("source_file").alias("_file"), "file_rank")
+    if ranked.count() <= BROADCAST_FILES_LIMIT:
+        names = F.broadcast(names)
+    lines = rows.join(names, rows["source_file"].eqNullSafe(names["_file"])).drop("_file", "source_file")
+    originals = (lines.groupBy(*content).agg(F.min("file_rank").alias("file_rank"))
+                 .groupBy("file_rank").agg(F.count(F.lit(1)).alias("_originals")))
     return (
-        per_file.join(originals, "source_file", "left")
+        ranked.join(originals, "file_rank", "left")
         .select(F.lit(feed_name).alias("feed"), "source_file", "rows",
                 (F.col("rows") - F.coalesce("_originals", F.lit(0))).alias("repeated"))
     )
