@@ -162,13 +162,14 @@ def period_station_coverage(daily: DataFrame) -> DataFrame:
     )
 
 
-def approx_station_counts(daily: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_station_counts(daily: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct stations and station-days per year and month.
 
     Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): memory per group
-    is fixed by ``lg_k`` whatever the data size, small counts are kept as
-    exact coupon lists, and per-month sketches could be unioned into larger
-    periods.  ``rows`` is exact.
+    is fixed by ``lg_k`` whatever the data size (16 KB at the default 14,
+    relative standard error about 0.8 %, so a 5 % error is a six-sigma event),
+    small counts are kept as exact coupon lists, and per-month sketches could
+    be unioned into larger periods.  ``rows`` is exact.
     """
     return daily.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -36,6 +36,11 @@ def findings_state(daily_rows: DataFrame) -> DataFrame:
         F.struct(F.lit("all").alias("kind"), F.lit(0).cast("bigint").alias("key")),
     )
     exploded = daily_rows.select(F.inline(parts), pm25.alias("pm25"), "avg_temperature", "avg_humidity")
+    # only the overall group needs the correlation moments
+    overall = F.col("kind") == "all"
+    exploded = exploded.select("kind", "key", "pm25",
+                               F.when(overall, F.col("avg_temperature")).alias("avg_temperature"),
+                               F.when(overall, F.col("avg_humidity")).alias("avg_humidity"))
     return exploded.groupBy("kind", "key").agg(
         F.sum("pm25").alias("pm25_sum"), F.count("pm25").alias("pm25_n"),
         pearson("pm25", "avg_temperature").alias("pm25_temperature"),
