@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.expressions import normal_uri
 from airshed.schemas import RAW_TYPES, READING_SCHEMA, Feed, POLLUTION, WEATHER
-from airshed.sources.feeds import select_feed_rows
+from airshed.sources.feeds import qualify, select_feed_rows
 
 
 def feed_table_schema(feed: Feed) -> T.StructType:
@@ -19,14 +19,18 @@ def feed_table_schema(feed: Feed) -> T.StructType:
 
 
 def feed_line_stream(spark: SparkSession, path: str, feed: Feed, raw_dir: str,
-                     fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
+                     fmt: str = "parquet", files_per_trigger: int | None = None,
+                     header: tuple[str, ...] | None = None) -> DataFrame:
     """A stream of one feed's selected lines from files landing under ``path``.
 
     ``fmt='csv'`` reads raw headered CSV files as they land in the raw folder
-    (header order checked per file, cells converted with ``try_cast``, the
-    file recorded from the file metadata).  ``fmt='parquet'`` reads batches
-    of already-parsed lines that carry ``source_file``.  Either way only lines
-    of the feed's selected files pass.
+    (``path`` is then the raw folder itself).  A stream needs its columns up
+    front, so the files' header is declared (``header``, default the feed's
+    usual header) and every file's header is checked against it; cells are
+    converted with ``try_cast`` and the file is recorded from the file
+    metadata.  ``fmt='parquet'`` reads batches of already-parsed lines that
+    carry ``source_file``.  Either way only lines of the feed's selected
+    files pass.
     """
     reader = spark.readStream
     if files_per_trigger:
@@ -36,13 +40,14 @@ def feed_line_stream(spark: SparkSession, path: str, feed: Feed, raw_dir: str,
         return select_feed_rows(lines, raw_dir, feed)
     if fmt != "csv":
         raise ValueError("fmt must be 'parquet' or 'csv'")
-    text = T.StructType([T.StructField(c, T.StringType()) for c in feed.header])
+    columns = header or feed.header
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (reader.schema(text).option("header", True).option("enforceSchema", False)
            .option("pathGlobFilter", f"*{feed.token}*").csv(path))
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
-             for c in feed.header]
+             for c in columns]
     source = normal_uri(F.col("_metadata.file_path"))
-    return select_feed_rows(raw.select(*typed, source.alias("source_file")), raw_dir, feed)
+    return select_feed_rows(raw.select(*typed, source.alias("source_file")), qualify(spark, raw_dir), feed)
 
 
 def unified_readings(pm_lines: DataFrame, wx_lines: DataFrame) -> DataFrame:

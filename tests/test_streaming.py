@@ -107,3 +107,28 @@ def test_findings_and_top_stations_streams(spark, sf001, scratch):
     assert_same_rows(rows_of_spark(spark.read.parquet(f_out)), rows_of_spark(want), what="findings_stream")
     assert_same_rows(rows_of_spark(spark.read.parquet(t_out)), rows_of_spark(statistics.top_stations(daily)),
                      what="top_stations_stream")
+
+
+def test_csv_files_stream_into_readings_and_daily_table(spark, scratch):
+    from tests.fixtures import EXPECTED_DAILY, write_raw_folder
+
+    raw = write_raw_folder(os.path.join(scratch, "raw"))
+    pm_header = ("sensor_id", "location", "lat", "lon", "timestamp", "P1", "P2")
+    wx_header = ("sensor_id", "location", "lat", "lon", "timestamp", "temperature", "humidity", "pressure")
+    pm = feed_line_stream(spark, raw, POLLUTION, raw, fmt="csv", header=pm_header)
+    wx = feed_line_stream(spark, raw, WEATHER, raw, fmt="csv", header=wx_header)
+    out, ckpt = os.path.join(scratch, "readings"), os.path.join(scratch, "ckpt")
+    run_feed_ingest(pm, wx, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 20  # ten lines per feed from the top-level lower-case files only
+    assert {r.source_file.rsplit("/", 1)[1] for r in got.select("source_file").distinct().collect()} == \
+        {"2023_sds011sof.csv", "2023_bme280sof.csv"}
+
+    pm = feed_line_stream(spark, raw, POLLUTION, raw, fmt="csv", header=pm_header)
+    wx = feed_line_stream(spark, raw, WEATHER, raw, fmt="csv", header=wx_header)
+    daily = os.path.join(scratch, "daily")
+    run_daily_stream(pm, wx, daily, os.path.join(scratch, "state"), os.path.join(scratch, "ckpt2")) \
+        .awaitTermination()
+    rows = sorted((r.location, r.lat, r.lon, r.date.isoformat(), r.avg_PM10, r.avg_PM2_5, r.avg_temperature,
+                   r.avg_humidity, r.avg_pressure, r.year, r.month) for r in read_daily(spark, daily).collect())
+    assert rows == sorted(EXPECTED_DAILY)
