@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.expressions import month_abbr, nan_to_null, round2
+from airshed.operators.quantiles import exact_quantiles
 from airshed.operators.ranking import global_rank, top_k
 from airshed.schemas import METRICS
 
@@ -31,14 +32,27 @@ def _unpivot_metrics(df: DataFrame, keys: Sequence[str], fields: dict[str, calla
     return df.select(*keys, F.inline(rows))
 
 
-def summary_stats(daily: DataFrame, by: Sequence[str] = (),
-                  metrics: Sequence[str] = METRICS) -> DataFrame:
+#: Largest group whose quartiles are computed in memory by ``percentile``
+#: (which holds every distinct value of a group in one task); larger groups
+#: are sorted across the cluster instead (:mod:`airshed.operators.quantiles`).
+IN_MEMORY_QUANTILE_LIMIT = 1_000_000
+
+
+def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS,
+                  in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per metric, rounded to 2 places.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 10 give
     1.75, 2.5, 4.75).  ``by`` groups the table first (e.g. year and month);
     without it the whole input is one group, and an empty input gives no rows.
+
+    The largest group is counted first.  Up to ``in_memory_limit`` rows per
+    group, quartiles come from the ``percentile`` aggregate in the same pass
+    as the other statistics; beyond it they are computed by a distributed
+    sort, so no task ever holds a whole group.
     """
+    largest = daily.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    in_memory = largest <= in_memory_limit
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for m in metrics:
         v = nan_to_null(m)
@@ -47,9 +61,10 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (),
             F.avg(v).alias(f"{m}__mean"),
             F.stddev_samp(v).alias(f"{m}__std"),
             F.min(v).alias(f"{m}__min"),
-            F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"{m}__q"),
             F.max(v).alias(f"{m}__max"),
         ]
+        if in_memory:
+            aggs.append(F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"{m}__q"))
     grouped = daily.groupBy(*by).agg(*aggs).where(F.col("_rows") > 0)
     fields = {
         "count": lambda m: F.col(f"{m}__count"),
@@ -61,7 +76,18 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (),
         "p75": lambda m: round2(F.col(f"{m}__q")[2]),
         "max": lambda m: round2(F.col(f"{m}__max")),
     }
-    return _unpivot_metrics(grouped, by, fields, metrics)
+    if in_memory:
+        return _unpivot_metrics(grouped, by, fields, metrics)
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), nan_to_null(m).alias("v")) for m in metrics])
+    values = daily.select(*by, F.inline(cells))
+    quartiles = exact_quantiles(values, [*by, "metric"], "v", QUARTILES).select(
+        *by, "metric", F.array("q0", "q1", "q2").alias("_q"))
+    rest = {k: fn for k, fn in fields.items() if k not in ("p25", "p50", "p75")}
+    stats = _unpivot_metrics(grouped, by, rest, metrics)
+    return (stats.join(quartiles, [*by, "metric"], "left")
+            .select(*by, "metric", "count", "mean", "std", "min",
+                    round2(F.col("_q")[0]).alias("p25"), round2(F.col("_q")[1]).alias("p50"),
+                    round2(F.col("_q")[2]).alias("p75"), "max"))
 
 
 def approx_quartiles(daily: DataFrame, by: Sequence[str] = ("year", "month"),

@@ -105,3 +105,36 @@ def test_approx_station_counts_within_bounds(spark):
                 assert est == exact
             else:
                 assert abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_exact_quantiles_match_numpy(spark, partitions):
+    from airshed.operators.quantiles import exact_quantiles
+
+    # made-up values: one hot group holding most rows, repeated values, a null
+    rnd = random.Random(partitions)
+    rows = [("hot", float(rnd.randrange(50))) for _ in range(2000)]
+    rows += [(f"g{i}", float(rnd.randrange(10))) for i in range(30) for _ in range(i + 1)]
+    rows += [("hot", None)]
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        df = spark.createDataFrame(rows, "g string, v double")
+        got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in {r[0] for r in rows}:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        want = np.percentile(vals, [25, 50, 75])
+        assert got[g][0] == len(vals)
+        assert got[g][1:] == pytest.approx(tuple(want), rel=1e-12, abs=1e-12)
+
+
+def test_summary_stats_sorted_quartiles_equal_in_memory(spark, sf001):
+    from airshed.operators.statistics import summary_stats
+    from airshed.sources.store import read_daily
+    from tests.frames import assert_same_rows, rows_of_spark
+
+    daily = read_daily(spark, f"{sf001}/daily_store.parquet")
+    for by in [(), ("year", "month")]:
+        assert_same_rows(rows_of_spark(summary_stats(daily, by=by, in_memory_limit=0)),
+                         rows_of_spark(summary_stats(daily, by=by)), what=str(by))
