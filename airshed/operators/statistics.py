@@ -34,8 +34,8 @@ def _unpivot_metrics(df: DataFrame, keys: Sequence[str], fields: dict[str, calla
 
 #: Largest group whose quartiles are computed in memory by ``percentile``
 #: (which holds every distinct value of a group in one task); larger groups
-#: are sorted across the cluster instead (:mod:`airshed.operators.quantiles`).
-IN_MEMORY_QUANTILE_LIMIT = 1_000_000
+#: use the sketch-and-bracket method of :mod:`airshed.operators.quantiles`.
+IN_MEMORY_QUANTILE_LIMIT = 100_000
 
 
 def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS,
@@ -48,8 +48,10 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[st
 
     The largest group is counted first.  Up to ``in_memory_limit`` rows per
     group, quartiles come from the ``percentile`` aggregate in the same pass
-    as the other statistics; beyond it they are computed by a distributed
-    sort, so no task ever holds a whole group.
+    as the other statistics; beyond it they come from
+    :func:`airshed.operators.quantiles.exact_quantiles` (a quantile sketch
+    brackets each order statistic, then only the bracketed values are
+    tallied), so no task ever holds a whole group.
     """
     largest = daily.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
     in_memory = largest <= in_memory_limit
@@ -80,7 +82,8 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[st
         return _unpivot_metrics(grouped, by, fields, metrics)
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), nan_to_null(m).alias("v")) for m in metrics])
     values = daily.select(*by, F.inline(cells))
-    quartiles = exact_quantiles(values, [*by, "metric"], "v", QUARTILES).select(
+    # groups are periods times metrics: bounded by the calendar
+    quartiles = exact_quantiles(values, [*by, "metric"], "v", QUARTILES, few_groups=True).select(
         *by, "metric", F.array("q0", "q1", "q2").alias("_q"))
     rest = {k: fn for k, fn in fields.items() if k not in ("p25", "p50", "p75")}
     stats = _unpivot_metrics(grouped, by, rest, metrics)

@@ -138,3 +138,22 @@ def test_summary_stats_sorted_quartiles_equal_in_memory(spark, sf001):
     for by in [(), ("year", "month")]:
         assert_same_rows(rows_of_spark(summary_stats(daily, by=by, in_memory_limit=0)),
                          rows_of_spark(summary_stats(daily, by=by)), what=str(by))
+
+
+@pytest.mark.parametrize("accuracy", [50, 200, 1000])
+def test_exact_quantiles_bracket_path_matches_numpy(spark, accuracy):
+    from airshed.operators.quantiles import exact_quantiles
+
+    # made-up values: groups larger than the sketch accuracy take the bracket
+    # path; one group is mostly ties, one has a long tail
+    rnd = random.Random(accuracy)
+    rows = [("ties", float(rnd.choice([1, 2, 2, 2, 3]))) for _ in range(3000)]
+    rows += [("tail", rnd.paretovariate(1.5)) for _ in range(4000)]
+    rows += [("small", float(i)) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, accuracy=accuracy).collect()}
+    for g in ("ties", "tail", "small"):
+        vals = np.array([v for k, v in rows if k == g])
+        want = np.percentile(vals, [q * 100 for q in qs])
+        assert [got[g][f"q{i}"] for i in range(len(qs))] == pytest.approx(list(want), rel=1e-12, abs=1e-12), g
