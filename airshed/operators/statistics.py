@@ -37,6 +37,9 @@ def _unpivot_metrics(df: DataFrame, keys: Sequence[str], fields: dict[str, calla
 #: use the sketch-and-bracket method of :mod:`airshed.operators.quantiles`.
 IN_MEMORY_QUANTILE_LIMIT = 100_000
 
+#: Largest side table this module broadcasts, in rows.
+BROADCAST_ROWS_LIMIT = 1_000_000
+
 
 def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS,
                   in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
@@ -46,15 +49,16 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[st
     1.75, 2.5, 4.75).  ``by`` groups the table first (e.g. year and month);
     without it the whole input is one group, and an empty input gives no rows.
 
-    The largest group is counted first.  Up to ``in_memory_limit`` rows per
+    The groups are counted first (their number and the largest size).  Up to ``in_memory_limit`` rows per
     group, quartiles come from the ``percentile`` aggregate in the same pass
     as the other statistics; beyond it they come from
     :func:`airshed.operators.quantiles.exact_quantiles` (a quantile sketch
     brackets each order statistic, then only the bracketed values are
     tallied), so no task ever holds a whole group.
     """
-    largest = daily.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    in_memory = largest <= in_memory_limit
+    sizes = daily.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    largest, groups = sizes.agg(F.max("n"), F.count(F.lit(1))).first()
+    in_memory = (largest or 0) <= in_memory_limit
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for m in metrics:
         v = nan_to_null(m)
@@ -82,8 +86,9 @@ def summary_stats(daily: DataFrame, by: Sequence[str] = (), metrics: Sequence[st
         return _unpivot_metrics(grouped, by, fields, metrics)
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), nan_to_null(m).alias("v")) for m in metrics])
     values = daily.select(*by, F.inline(cells))
-    # groups are periods times metrics: bounded by the calendar
-    quartiles = exact_quantiles(values, [*by, "metric"], "v", QUARTILES, few_groups=True).select(
+    # the bracket table has one row per group, metric and quartile; broadcast it when that is small
+    few = groups * len(metrics) * len(QUARTILES) <= BROADCAST_ROWS_LIMIT
+    quartiles = exact_quantiles(values, [*by, "metric"], "v", QUARTILES, few_groups=few).select(
         *by, "metric", F.array("q0", "q1", "q2").alias("_q"))
     rest = {k: fn for k, fn in fields.items() if k not in ("p25", "p50", "p75")}
     stats = _unpivot_metrics(grouped, by, rest, metrics)
