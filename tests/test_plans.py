@@ -75,3 +75,16 @@ def test_no_cartesian_products(spark, sf001):
 
 def test_daily_schema_is_declared(spark, sf001):
     assert read_daily(spark, f"{sf001}/daily_store.parquet").schema == DAILY_SCHEMA
+
+
+def test_exact_quantiles_never_sort_the_values(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from airshed.operators.quantiles import exact_quantiles
+
+    daily = read_daily(spark, f"{sf001}/daily_store.parquet")
+    values = daily.select("year", "month", F.col("avg_PM10").alias("v"))
+    text = plan(exact_quantiles(values, ["year", "month"], "v", [0.25, 0.5, 0.75], few_groups=True))
+    assert "rangepartitioning" not in text
+    assert "BroadcastHashJoin" in text
+    assert "percentile_approx" in text or "ApproximatePercentile" in text or "approx_percentile" in text
