@@ -5,7 +5,9 @@ elements when one more is taken (the prefix principle).  Small sets are joined o
 the pairs of their rarest elements, which hardly ever meet by chance; large sets,
 which have too many pairs, are found in inverted lists of single elements.  The
 boundary between small and large is the size up to which pairs cost less than
-scanning the lists.  Candidates are then compared exactly.
+scanning the lists.  Large sets are listed under a twentieth more of their elements than
+needed, and must then share that many with others, which a quotation in common doesn't
+do.  Candidates are then compared exactly.
 
 Equal sets are one set from the start.  Within a list, every set is first compared
 with one pivot; what that links needs no further comparison, so a list of copies
@@ -26,6 +28,8 @@ from airshed.llm.words import text_slices, word_sets
 
 BUCKET_BITS = 18
 COUNTS_PER_ROW = 4096
+#: What comparing two sets costs, in entries of a list.
+COMPARISON = 8
 
 
 def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -60,6 +64,11 @@ def _needed(size, percent: int):
     return -(-size * percent // 100)
 
 
+def _spare(size):
+    """How many elements beyond the first a large set is listed under, and must share."""
+    return size // 20
+
+
 def _sketches(texts: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per document: set size, a 128-bit fingerprint of the set, and its rarest elements, rarest first."""
     low = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
@@ -75,7 +84,7 @@ def _sketches(texts: DataFrame, width: int, percent: int, counts: np.ndarray) ->
                     sizes.append(len(own))
                     sums.append(int(own.sum().view(np.int64)) if len(own) else 0)
                     marks.append(int(np.bitwise_xor.reduce(own * (own >> np.uint64(7) | np.uint64(1))).view(np.int64)) if len(own) else 0)
-                    rare.append(own[order[: len(own) - _needed(len(own), percent) + 2]].view(np.int64))
+                    rare.append(own[order[: len(own) - _needed(len(own), percent) + max(2, 1 + _spare(len(own)))]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
             yield pa.record_batch([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(marks, pa.int64()),
@@ -88,18 +97,17 @@ def _sketches(texts: DataFrame, width: int, percent: int, counts: np.ndarray) ->
 def _boundary(sets: DataFrame, percent: int) -> int:
     """Largest set size for which joining on pairs costs less than scanning inverted lists.
 
-    A set of that size makes C(p + 1, 2) pairs, or scans p lists; the mean length of
-    a list comes from every 16th element, over all sets.
+    A set of that size makes C(p + 1, 2) pairs, or p entries in lists.  An entry costs its
+    share of the shuffle, and where others share its list, a comparison, which moves a
+    whole set.  How many do is measured on every 16th element, over all sets.
     """
     p = F.col("n") - _needed_column(percent) + 1
-    lists = (sets.select(F.explode(F.slice("rare", F.lit(1), p.cast("int"))).alias("e")).where("e % 16 = 0")
-             .groupBy("e").count().agg(F.sum(F.col("count") * F.col("count")), F.sum("count")).first())
-    scan = 1 + (lists[0] or 0) / (lists[1] or 1)
+    entries = (sets.select(F.explode(F.slice("rare", F.lit(1), p.cast("int"))).alias("e")).where("e % 16 = 0")
+               .groupBy("e").count().agg(F.sum(F.expr("if(count > 1, count, 0)")), F.sum("count")).first())
+    scan = 1 + COMPARISON * (entries[0] or 0) / (entries[1] or 1)
     size = 1
-    while (own := size + 1 - _needed(size + 1, percent) + 1) * (own + 1) / 2 <= own * scan:
+    while size + 2 - _needed(size + 1, percent) + 1 <= 2 * scan:
         size += 1
-        if size >= 10_000:
-            break
     return size
 
 
@@ -108,27 +116,34 @@ def _needed_column(percent: int) -> F.Column:
 
 
 def _lists(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
-    """(key, id, n): pairs of rare elements of small sets, single ones of sets that may meet a large set."""
+    """(key, id, n, rest): pairs of rare elements of small sets, single ones of sets that may meet a large set.
+
+    ``rest`` is how many elements a set can share at most when these are the first it shares.
+    """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             at = batch.column(2).offsets.to_numpy()
             rare = batch.column(2).values.to_numpy().view(np.uint64)
-            out, lengths = [], []
+            out, rest, lengths = [], [], []
             for n, a, b in zip(sizes.tolist(), at[:-1].tolist(), at[1:].tolist()):
-                own, made = rare[a:b], []
+                own, made, left = rare[a:b], [], []
                 if n <= boundary:
-                    i, j = np.triu_indices(len(own), 1)
-                    lo, hi = np.minimum(own[i], own[j]), np.maximum(own[i], own[j])
+                    few = own[: n - _needed(n, percent) + 2]
+                    i, j = np.triu_indices(len(few), 1)
+                    lo, hi = np.minimum(few[i], few[j]), np.maximum(few[i], few[j])
                     made.append((lo * np.uint64(0x9E3779B97F4A7C15) ^ hi) * np.uint64(0xD6E8FEB86659FD93))
+                    left.append(n + 1 - j)
                 if 100 * n > boundary * percent:
-                    made.append(own[: n - _needed(n, percent) + 1])
+                    made.append(own[: n - _needed(n, percent) + 1 + _spare(n)])
+                    left.append(n - np.arange(len(made[-1])))
                 out += made
+                rest += left
                 lengths.append(sum(map(len, made)))
             if out:
-                yield pa.record_batch([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths))], ["key", "id", "n"])
+                yield pa.record_batch([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths)), pa.array(np.concatenate(rest).astype(np.int64))], ["key", "id", "n", "rest"])
 
-    return sets.select("id", "n", "rare").mapInArrow(keys, "key long, id long, n long")
+    return sets.select("id", "n", "rare").mapInArrow(keys, "key long, id long, n long, rest long")
 
 
 def _full_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -167,9 +182,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     labels = None
     if least is not None:
         sets = found.where(f"n >= {least}").join(equal.select(F.col("rep").alias("id")), "id", "left_semi")
-        lists = _lists(sets, percent, _boundary(sets, percent))
+        boundary = _boundary(sets, percent)
+        lists = _lists(sets, percent, boundary)
         shared = lists.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
-        labels = _join_lists(stored(lists.join(shared, "key"), "inverted-lists"), texts, width, percent)
+        lists = stored(lists.join(shared, "key"), "shared-keys")
+        # a partner has at least the needed size, and shares one element more than it was listed under to spare
+        enough = (lists.groupBy("id", "n").count().where((F.col("n") <= boundary) | (F.col("count") > F.expr(f"(n * {percent} + 99) div 100 div 20")))
+                  .select("id", (F.col("count") / F.col("n")).alias("common")))
+        labels = _join_lists(stored(lists.join(enough, "id"), "inverted-lists"), texts, width, percent)
     groups = equal.withColumn("component", F.col("rep"))
     if labels is not None:
         groups = equal.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
@@ -180,37 +200,45 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 def _join_lists(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
     """(id, component) of the sets that have links.
 
-    Each round compares all members of a list with one pivot.  When the pairs that
-    are still open are few, or pivots link nothing more, all of those are compared.
+    The first round compares the members of a list with the one that has most elements in
+    common with others: the original of its copies.  Lists whose members all belong
+    together are done.  Every later round takes twice as many pivots.  When no more
+    comparisons are left than lists have entries, or pivots link hardly anything more, all pairs
+    are made whose sizes and positions in the list still allow a link.
     """
     members = lists.select("id").distinct()
     rows = lists.count()
     if not rows:
         return None
     sets = stored(_full_sets(texts.join(members, "id", "left_semi"), width), "full-sets")
-    alike = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    links, labels, rounds, before = None, None, 0, None
+    alike = f"component <> c and 100 * least(n, m) >= {percent} * greatest(n, m) and {100 + percent} * least(rest, s) >= {percent} * (n + m)"
+    open_lists, links, labels, pivots, linked, first = lists.withColumn("component", F.col("id")), None, None, 1, None, 0
     while True:
-        now = lists.withColumn("component", F.col("id")) if labels is None else (
-            lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        sizes = now.groupBy("key", "component").count()
+        sizes = open_lists.groupBy("key", "component").count()
         left = (sizes.groupBy("key").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("same"))
                 .agg(F.sum(F.expr("(all * all - same) / 2"))).first()[0])
         if not left:
             break
-        last = left <= 2 * rows or left == before
-        before = left
+        last = left <= rows or (linked is not None and 100 * linked <= first)
+        now = open_lists.select("key", F.col("id").alias("b"), "n", "rest", "component")
         if last:
-            other = now.select("key", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("c"))
-            pairs = now.withColumnRenamed("id", "b").join(other, "key").where("a < b")
+            pivot = open_lists.select("key", F.col("id").alias("a"), F.col("n").alias("m"), F.col("rest").alias("s"), F.col("component").alias("c"))
+            alike_ = alike + " and a < b"
         else:
-            pivot = now.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(rounds)), "id", "n", "component")).alias("p"))
-            pairs = now.withColumnRenamed("id", "b").join(pivot, "key").selectExpr("b", "n", "component", "p.id a", "p.n m", "p.component c")
-        pairs = pairs.where(f"component <> c and {alike}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pick = F.struct("common", F.xxhash64("id")) if pivots == 1 else F.struct(F.xxhash64("id", F.lit(pivots)).alias("common"), F.lit(0).alias("other"))
+            pivot = (open_lists.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(pivots))).agg(F.max(F.struct(pick, "id", "n", "rest", "component")).alias("p"))
+                     .selectExpr("key", "p.id a", "p.n m", "p.rest s", "p.component c"))
+            alike_ = alike
+        pairs = now.join(pivot, "key").where(alike_).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(_links(pairs, sets, percent), "similar-pairs")
+        linked = 0 if last else found.count()
+        first = first or linked
         links = found if links is None else links.union(found)
         labels = stored(connected_components(links), "components")
-        rounds += 1
         if last:
             break
+        labelled = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        open_lists = stored(labelled.join(mixed, "key"), "open-lists")
+        pivots *= 2
     return labels
