@@ -90,6 +90,11 @@ def normal_uri(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), URI_TRIPLE_SLASH, "$1:/")
 
 
+def read_file_path(c: str | Column = "_metadata.file_path") -> Column:
+    """The plain path of the file a row was read from; Spark gives it percent-encoded."""
+    return normal_uri(F.url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B"))))
+
+
 def file_name(path: str | Column) -> Column:
     """Last segment of a path or URI."""
     return F.substring_index(_col(path), "/", -1)

@@ -32,8 +32,13 @@ def correlation_matrix(daily: DataFrame, by: Sequence[str] = (),
     side by side; the partial aggregation still combines map-side, so the
     shuffle carries one row per pair (and group) per task.  The lower
     triangle mirrors the upper.  ``by`` computes one matrix per group, e.g.
-    per year.
+    per year.  Without ``by`` every pair has its row, null for fewer than two
+    complete days, even when the table is empty.
     """
+    if not by:
+        # a day without measures adds the pairs to an empty table and nothing to any coefficient
+        blank = daily.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(m) for m in metrics])
+        daily = daily.select(*metrics).unionByName(blank)
     pairs = list(combinations_with_replacement(range(len(metrics)), 2))
     cells = F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),

@@ -40,23 +40,22 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     and sorted within each; a row's rank is its position in its partition
     plus the sizes of all earlier partitions.  Only the per-partition counts
     (one row per partition, a bound set by ``partitions``) are broadcast.
-    ``order`` must be a total order.  The input is checkpointed to the
-    session's checkpoint folder first (an eager job).
+    ``order`` must be a total order.  The numbered partitions are checkpointed to
+    the session's checkpoint folder (an eager job).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Both the partition sizes and the final numbering read the input; a
-    # reliable checkpoint makes them read identical rows (a recomputed
-    # floating-point aggregate could otherwise differ in its last bit and
-    # move a row across a range boundary between the two reads).
+    # Range boundaries come from a sample, so two range splits of one input may
+    # differ.  The checkpoint is taken after the split: the partition sizes and
+    # the final numbering then read the same partitions.
     shared_dir(spark)  # makes sure a checkpoint folder is configured
-    stable = df.checkpoint(eager=True)
     ordered = (
-        stable.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), _POS_BITS))
         .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1))
+        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

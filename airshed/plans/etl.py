@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import clean_feed, feed_rejects, is_clean
 from airshed.operators.pairing import daily_from_key_sums, key_sums
+from airshed.plans.workspace import new_table_path
 from airshed.schemas import DAY_KEYS, FEEDS, POLLUTION, WEATHER
-from airshed.sources.feeds import read_feed_csv, select_feed_rows
+from airshed.sources.feeds import feed_lines_of_texts, read_feed_csv, select_feed_rows
 from airshed.sources.files import feed_file_counts
 from airshed.sources.store import publish_daily, read_daily, write_daily
 
@@ -99,20 +100,41 @@ def run_report(listing: DataFrame, raw_dir: str, pm_selected: DataFrame,
     )
 
 
+def require_files(counts: DataFrame, raw_dir: str) -> dict[str, int]:
+    """Files with data per feed; fails unless both feeds have some."""
+    found = {r["feed"]: r["files"] for r in counts.collect()}
+    lacking = [f.name for f in (POLLUTION, WEATHER) if not found.get(f.name)]
+    if lacking:
+        raise FileNotFoundError(f"raw folder {raw_dir} is missing or holds no file with data of: {', '.join(lacking)}")
+    return found
+
+
+def publish_raw_files(spark: SparkSession, files: DataFrame, raw_dir: str, target: str) -> tuple[dict[str, int], int]:
+    """The full run on a folder of raw CSV files given as a table (``path``, ``content``).
+
+    Checks that both feeds have files with data, runs the ETL and publishes the daily
+    table under ``target``, replacing what was there.  Returns the files with data per feed
+    and the number of daily rows.  Everything is computed before ``target`` is touched.
+    """
+    listing = files.select("path", F.substring_index("path", "/", -1).alias("file_name"), F.octet_length("content").cast("long").alias("bytes"))
+    counts = require_files(feed_file_counts(listing, raw_dir), raw_dir)
+    pm, wx = (feed_lines_of_texts(files, raw_dir, feed) for feed in (POLLUTION, WEATHER))
+    daily = run_daily_etl(spark, pm, wx, new_table_path(spark, "daily"))
+    return counts, publish_daily(spark, daily, target)
+
+
 def acquire_process_publish(spark: SparkSession, listing: DataFrame, raw_dir: str,
                             pm_lines: DataFrame, wx_lines: DataFrame,
                             processed: str, target: str) -> tuple[DataFrame, DataFrame]:
     """Check the raw folder, count feed files, run the ETL and publish the result.
 
-    Raises ``FileNotFoundError`` when the listing holds no selected feed file
-    with data.  Returns ``(file_counts, published)`` where ``published`` is
+    Raises ``FileNotFoundError`` unless the listing holds a file with data of
+    each feed.  Returns ``(file_counts, published)`` where ``published`` is
     the table read back from ``target``.  Publishing replaces what an earlier
     publish left under ``target``.
     """
     counts = feed_file_counts(listing, raw_dir)
-    found = counts.agg(F.sum("files")).scalar()
-    if not spark.range(1).select(found).first()[0]:
-        raise FileNotFoundError(f"raw folder {raw_dir} is missing or holds no feed file with data")
+    require_files(counts, raw_dir)
     pm, wx = selected_feeds(pm_lines, wx_lines, raw_dir)
     daily = run_daily_etl(spark, pm, wx, processed)
     publish_daily(spark, daily, target)

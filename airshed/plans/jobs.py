@@ -4,8 +4,8 @@
 Parquet: ``pm_readings`` and ``weather_readings`` (one row per raw CSV line,
 with the ``source_file`` it came from), ``raw_files`` (a listing of the raw
 dataset folder) and ``daily_store`` (the published daily table).  Parameters
-default to the dashboard's defaults.  Every job returns a lazy DataFrame;
-jobs that write a table take the location as a parameter and otherwise write
+default to the dashboard's defaults.  Every job returns a DataFrame.  Most are
+lazy; rankings, exact quartiles and repeated lines run a job first, and jobs that write a table take the location as a parameter and otherwise write
 under the session's shared checkpoint folder.
 """
 
@@ -430,3 +430,17 @@ def daily_incremental_refresh(spark, tables_dir, store_path, cutoff="2025-01-20
 def daily_store_dedup(spark, tables_dir, store_path):
     """Rewrite the table at ``store_path`` without repeated rows."""
     return maintenance.rewrite_deduplicated(spark, store_path)
+
+
+LATER_DIR = "/data/raw/later download"
+
+
+def raw_folder_to_published(spark: SparkSession, tables_dir: str, raw_dir: str = LATER_DIR, target: str | None = None) -> DataFrame:
+    """The full run on a downloaded folder of raw CSV files; returns the published table.
+
+    Prints the files with data per feed and the daily rows written.
+    """
+    target = target or new_table_path(spark, "published")
+    files, rows = etl.publish_raw_files(spark, spark.read.parquet(f"{tables_dir}/raw_csv_files.parquet"), raw_dir, target)
+    print(f"{raw_dir}: " + ", ".join(f"{n} {feed} files" for feed, n in files.items()) + f"; {rows} daily rows published")
+    return read_daily(spark, target)

@@ -8,11 +8,12 @@ a predicate on ``source_file``, so it is the same for both inputs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.expressions import normal_dir, normal_uri
+from airshed.functions.expressions import normal_dir, read_file_path
 from airshed.schemas import RAW_TYPES, Feed
 
 
@@ -65,7 +66,9 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
             .option("pathGlobFilter", f"*{feed.token}*")
             .csv(pattern)
         )
-    except Exception as exc:  # AnalysisException: no file matched, or none had a header
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise FileNotFoundError(
             f"no readable '{feed.token}' file directly in {raw_dir}: {exc}") from exc
     missing = [c for c in ("location", "lat", "lon", "timestamp", *feed.measures) if c not in raw.columns]
@@ -74,11 +77,30 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     cols = [c for c in feed.header if c in raw.columns]
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in cols]
-    source = normal_uri(F.col("_metadata.file_path"))
+    source = read_file_path()
     out = raw.select(*typed, source.alias("source_file"))
     return select_feed_rows(out, qualify(spark, raw_dir), feed)
 
 
+def feed_lines_of_texts(files: DataFrame, raw_dir: str, feed: Feed) -> DataFrame:
+    """A feed's lines from a table of whole files (``path``, ``content``), with declared types.
+
+    Only top-level files of ``raw_dir`` whose name holds the feed token are taken.  Each
+    file's first line names its columns; lines end in LF or CRLF.  A missing or unreadable
+    cell is null, so cleaning drops that line alone.
+    """
+    cells = (files.where(feed_file_predicate(raw_dir, feed, "path")).where(F.length("content") > 0)
+             .select(F.col("path").alias("source_file"), F.split("content", r"\r?\n").alias("lines"))
+             .select("source_file", F.split(F.col("lines")[0], ",").alias("names"), F.explode(F.slice("lines", 2, F.greatest(F.lit(0), F.size("lines") - 1))).alias("line"))
+             .select("source_file", "names", F.split("line", ",").alias("cells")))
+
+    def cell(name: str):
+        kind = RAW_TYPES.get(name, T.StringType()).simpleString()
+        return F.expr(f"try_cast(if(array_position(names, '{name}') > 0, get(cells, int(array_position(names, '{name}') - 1)), null) AS {kind})").alias(name)
+
+    return cells.select(*[cell(c) for c in ("location", "lat", "lon", "timestamp", *feed.measures)], "source_file")
+
+
 def qualify(spark: SparkSession, directory: str) -> str:
     """The folder as a fully qualified URI, e.g. '/data/x' -> 'file:/data/x'."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(directory)

@@ -45,7 +45,10 @@ def _tagged(pm_lines: DataFrame, wx_lines: DataFrame) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, state_dir: str, year: int, month: int, before: int) -> str | None:
-    """Folder of the newest complete snapshot of one month written by a batch before ``before``."""
+    """Folder of the newest snapshot of one month by a batch before ``before``.
+
+    A batch only starts once the one before it has finished, so earlier ones are complete.
+    """
     jvm = spark._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/snapshots/batch=*/year={year}/month={month}")
     fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,8 +56,7 @@ def _latest_snapshot(spark: SparkSession, state_dir: str, year: int, month: int,
     for status in fs.globStatus(pattern) or []:
         batch_dir = status.getPath().getParent().getParent()
         batch = int(batch_dir.getName().split("=", 1)[1])
-        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(batch_dir, "_SUCCESS"))
-        if batch < before and complete and (best is None or batch > best[0]):
+        if batch < before and (best is None or batch > best[0]):
             best = (batch, status.getPath().toString())
     return best[1] if best else None
 

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.expressions import normal_uri
-from airshed.schemas import RAW_TYPES, READING_SCHEMA, Feed, POLLUTION, WEATHER
+from airshed.functions.expressions import read_file_path
+from airshed.schemas import DAILY_SCHEMA, RAW_TYPES, READING_SCHEMA, Feed, POLLUTION, WEATHER
 from airshed.sources.feeds import qualify, select_feed_rows
 
 
+#: Streams take files however much older than the newest one they are.
+ANY_AGE = "36500d"
+
+
+def daily_row_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of daily rows from Parquet files landing under ``path``, of any age."""
+    reader = spark.readStream.schema(DAILY_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
 def feed_table_schema(feed: Feed) -> T.StructType:
     """Schema of a feed's parsed lines: the raw header with declared types, plus source_file."""
     return T.StructType([T.StructField(c, RAW_TYPES.get(c, T.StringType())) for c in feed.header]
@@ -32,7 +44,7 @@ def feed_line_stream(spark: SparkSession, path: str, feed: Feed, raw_dir: str,
     carry ``source_file``.  Either way only lines of the feed's selected
     files pass.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "parquet":
@@ -46,7 +58,7 @@ def feed_line_stream(spark: SparkSession, path: str, feed: Feed, raw_dir: str,
            .option("pathGlobFilter", f"*{feed.token}*").csv(path))
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in columns]
-    source = normal_uri(F.col("_metadata.file_path"))
+    source = read_file_path()
     return select_feed_rows(raw.select(*typed, source.alias("source_file")), qualify(spark, raw_dir), feed)
 
 
