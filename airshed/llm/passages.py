@@ -43,7 +43,7 @@ def _nibbles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     own = (words % np.uint64(15)) + np.uint64(1)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     before, after = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
-    for i in range(CONTEXT):
+    for i in range(min(CONTEXT, len(words))):
         same = text[i:] == text[: len(text) - i]
         after[: len(text) - i] |= np.where(same, own[i:], 0).astype(np.uint64) << np.uint64(4 * i)
         if i:
