@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.expressions import nan_to_null
-from airshed.operators.correlation import fired_rules, weather_correlations
+from airshed.operators.correlation import WEATHER_RULES, fired_rules, weather_correlations
 
 
 def extremes(means: DataFrame, key: str, high: str, low: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -46,8 +46,8 @@ def extreme_stations(daily: DataFrame) -> DataFrame:
 
 
 _RULE_TEXT = {
-    "cold": "PM2.5 tends to rise in colder weather (correlation with temperature %.2f).",
-    "low_humidity": "PM2.5 tends to rise when humidity is low (correlation with humidity %.2f).",
+    "cold": "Daily PM2.5 and temperature correlate at %.2f: more on cold days.",
+    "low_humidity": "Daily PM2.5 and humidity correlate at %.2f: more at low humidity.",
 }
 
 
@@ -61,7 +61,7 @@ def findings(daily: DataFrame) -> DataFrame:
         F.col("highest_month").cast("bigint").alias("high"),
         F.col("lowest_month").cast("bigint").alias("low"),
         F.lit(None).cast("double").alias("correlation"),
-        F.format_string("Mean PM2.5 is highest in month %d and lowest in month %d.",
+        F.format_string("Mean PM2.5 by month: highest in %d, lowest in %d.",
                         "highest_month", "lowest_month").alias("text"),
     )
     stations = extreme_stations(daily).select(
@@ -69,7 +69,7 @@ def findings(daily: DataFrame) -> DataFrame:
         F.col("worst_station").alias("high"),
         F.col("best_station").alias("low"),
         F.lit(None).cast("double").alias("correlation"),
-        F.format_string("Station %d has the highest mean PM2.5 and station %d the lowest.",
+        F.format_string("Mean PM2.5 by station: highest at %d, lowest at %d.",
                         "worst_station", "best_station").alias("text"),
     )
     text = F.coalesce(*[F.when(F.col("rule") == r, F.format_string(t, F.col("correlation")))
@@ -85,28 +85,11 @@ def findings(daily: DataFrame) -> DataFrame:
 
 
 def narrative(found: DataFrame) -> DataFrame:
-    """One paragraph built from :func:`findings` rows; no row when there are none.
+    """The texts of :func:`findings` in one paragraph; no row when there are none.
 
-    Weather is mentioned only for rules that fired.
+    Weather is so mentioned only for rules that fired.
     """
-    def pick(finding: str, col: str):
-        return F.max(F.when(F.col("finding") == finding, F.col(col)))
-
-    one = found.agg(
-        pick("months", "high").alias("hm"), pick("months", "low").alias("lm"),
-        pick("stations", "high").alias("hs"), pick("stations", "low").alias("ls"),
-        F.max(F.when(F.col("finding") == "cold", F.lit(1))).alias("cold"),
-        F.max(F.when(F.col("finding") == "low_humidity", F.lit(1))).alias("dry"),
-    ).where(F.col("hm").isNotNull())
-    weather = (
-        F.when(F.col("cold").isNotNull() & F.col("dry").isNotNull(),
-               " Weather plays a part: cold days and low humidity go with more PM2.5.")
-        .when(F.col("cold").isNotNull(), " Weather plays a part: cold days go with more PM2.5.")
-        .when(F.col("dry").isNotNull(), " Weather plays a part: low humidity goes with more PM2.5.")
-        .otherwise("")
-    )
-    base = F.format_string(
-        "Air quality follows a seasonal pattern: mean PM2.5 peaks in month %d and is lowest "
-        "in month %d. Station %d records the highest mean PM2.5, while station %d is the cleanest.",
-        "hm", "lm", "hs", "ls")
-    return one.select(F.concat(base, weather).alias("narrative"))
+    order = F.array(*[F.lit(x) for x in ("months", "stations", *WEATHER_RULES)])
+    texts = F.sort_array(F.collect_list(F.struct(F.array_position(order, F.col("finding")).alias("at"), "text")))
+    return found.agg(texts.alias("texts")).where(F.size("texts") > 0).select(F.array_join("texts.text", " ").alias("narrative"))
+

@@ -3,12 +3,7 @@ WITH em AS (SELECT month AS k, avg(CASE WHEN isnan(avg_PM2_5) THEN NULL ELSE avg
 mm AS (SELECT arg_max(k, (mean, -k)) AS hi, arg_min(k, (mean, k)) AS lo FROM em WHERE mean IS NOT NULL HAVING count(*) > 0),
 ss AS (SELECT arg_max(k, (mean, -k)) AS hi, arg_min(k, (mean, k)) AS lo FROM es WHERE mean IS NOT NULL HAVING count(*) > 0),
 c AS (SELECT CASE WHEN isnan(corr(CASE WHEN isnan(avg_temperature) THEN NULL ELSE avg_temperature END, CASE WHEN isnan(avg_PM2_5) THEN NULL ELSE avg_PM2_5 END)) THEN NULL ELSE corr(CASE WHEN isnan(avg_temperature) THEN NULL ELSE avg_temperature END, CASE WHEN isnan(avg_PM2_5) THEN NULL ELSE avg_PM2_5 END) END AS pm25_temperature, CASE WHEN isnan(corr(CASE WHEN isnan(avg_humidity) THEN NULL ELSE avg_humidity END, CASE WHEN isnan(avg_PM2_5) THEN NULL ELSE avg_PM2_5 END)) THEN NULL ELSE corr(CASE WHEN isnan(avg_humidity) THEN NULL ELSE avg_humidity END, CASE WHEN isnan(avg_PM2_5) THEN NULL ELSE avg_PM2_5 END) END AS pm25_humidity FROM daily_store)
-SELECT printf('Air quality follows a seasonal pattern: mean PM2.5 peaks in month %d and is lowest in month %d. '
-              || 'Station %d records the highest mean PM2.5, while station %d is the cleanest.',
-              mm.hi, mm.lo, ss.hi, ss.lo)
-       || CASE WHEN c.pm25_temperature < -0.2 AND c.pm25_humidity < -0.2
-               THEN ' Weather plays a part: cold days and low humidity go with more PM2.5.'
-               WHEN c.pm25_temperature < -0.2 THEN ' Weather plays a part: cold days go with more PM2.5.'
-               WHEN c.pm25_humidity < -0.2 THEN ' Weather plays a part: low humidity goes with more PM2.5.'
-               ELSE '' END AS narrative
+SELECT printf('Mean PM2.5 by month: highest in %d, lowest in %d. Mean PM2.5 by station: highest at %d, lowest at %d.', mm.hi, mm.lo, ss.hi, ss.lo)
+       || CASE WHEN c.pm25_temperature < -0.2 THEN printf(' Daily PM2.5 and temperature correlate at %.2f: more on cold days.', c.pm25_temperature) ELSE '' END
+       || CASE WHEN c.pm25_humidity < -0.2 THEN printf(' Daily PM2.5 and humidity correlate at %.2f: more at low humidity.', c.pm25_humidity) ELSE '' END AS narrative
 FROM mm, ss, c
