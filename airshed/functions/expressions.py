@@ -22,6 +22,11 @@ def is_present(c: str | Column, floating: bool = True) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def is_finite(c: str | Column) -> Column:
+    """True for a number that is neither NaN (which sorts above infinity) nor infinite."""
+    return F.abs(_col(c)) < F.lit(float("inf"))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into null so that aggregates skip it as a missing value."""
     c = _col(c)

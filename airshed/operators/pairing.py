@@ -21,7 +21,7 @@ them; it is a plain equi-join (adaptive execution splits skewed partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.schemas import DAY_KEYS, JOIN_KEYS, POLLUTION, WEATHER
@@ -131,3 +131,53 @@ def hourly_profile(keys: DataFrame) -> DataFrame:
         .select("hour", "pairs", *[(F.col(k) / F.col("pairs")).alias(k) for k in sums])
         .orderBy("hour")
     )
+
+
+#: Shortest stretch of time, in seconds, that one task searches for a site's nearest weather.
+SEARCH_SECONDS = 3600
+
+
+def _microseconds(timestamp: str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone."""
+    seconds = F.unix_date(F.to_date(timestamp)) * F.lit(86_400).cast("bigint") + F.hour(timestamp) * 3600 + F.minute(timestamp) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), timestamp) * 1_000_000).cast("bigint")
+
+
+def nearest_weather_daily(pollution: DataFrame, weather: DataFrame, tolerance: int = 300) -> DataFrame:
+    """Daily means that keep every particulate reading, with the weather nearest in time.
+
+    A reading takes the mean weather of the nearest instant at its site, at most
+    ``tolerance`` seconds away; the earlier of two equally near ones.  ``readings``
+    counts the particulate readings of a day and ``paired`` those that found weather.
+
+    Both feeds are first summed per instant.  A site's time line is then searched in
+    stretches of an hour or more, with the weather near a border listed on both sides,
+    so that a busy site is spread over many tasks.
+    """
+    near, stretch = tolerance * 1_000_000, max(tolerance, SEARCH_SECONDS) * 1_000_000
+    pm = (pollution.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in PM_MEASURES])
+          .withColumn("_at", _microseconds("timestamp"))
+          .withColumn("_stretch", F.floor(F.col("_at") / stretch)))
+    wx = (weather.groupBy("location", "timestamp").agg(*[F.avg(m).alias(m) for m in WX_MEASURES])
+          .withColumn("_at", _microseconds("timestamp"))
+          .select("location", "_at", F.struct("_at", *WX_MEASURES).alias("_weather"),
+                  F.explode(F.sequence(F.floor((F.col("_at") - near) / stretch), F.floor((F.col("_at") + near) / stretch))).alias("_stretch")))
+    line = pm.unionByName(wx, allowMissingColumns=True)
+    site = Window.partitionBy("location", "_stretch")
+    is_reading = F.col("n").isNotNull()
+    before = F.last("_weather", ignorenulls=True).over(site.orderBy("_at", is_reading).rowsBetween(Window.unboundedPreceding, 0))
+    after = F.last("_weather", ignorenulls=True).over(site.orderBy(F.desc("_at"), is_reading).rowsBetween(Window.unboundedPreceding, 0))
+    gap_before, gap_after = F.col("_at") - F.col("_before._at"), F.col("_after._at") - F.col("_at")
+    found = (line.withColumn("_before", before).withColumn("_after", after).where(is_reading)
+             .withColumn("_nearest", F.when((gap_before <= near) & (gap_after.isNull() | (gap_before <= gap_after)), F.col("_before"))
+                         .when(gap_after <= near, F.col("_after"))))
+    paired = F.when(F.col("_nearest").isNotNull(), F.col("n"))
+    return (
+        found.groupBy("location", "lat", "lon", F.to_date("timestamp").alias("date"))
+        .agg(*[(F.sum(m) / F.sum("n")).alias(f"avg_{m}") for m in PM_MEASURES],
+             *[(F.sum(F.col("n") * F.col(f"_nearest.{m}")) / F.sum(paired)).alias(f"avg_{m}") for m in WX_MEASURES],
+             F.sum("n").alias("readings"), F.coalesce(F.sum(paired), F.lit(0)).alias("paired"))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
+        .select("location", "lat", "lon", "date", "avg_PM10", "avg_PM2_5", "avg_temperature", "avg_humidity", "avg_pressure",
+                "year", "month", "readings", "paired")
+    )

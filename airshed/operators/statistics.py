@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.expressions import month_abbr, nan_to_null, round2
+from airshed.functions.expressions import is_finite, month_abbr, nan_to_null, round2
 from airshed.operators.quantiles import exact_quantiles
 from airshed.operators.ranking import global_rank, top_k
 from airshed.schemas import METRICS
@@ -243,3 +243,20 @@ def limit_exceedances(daily: DataFrame, pm10_limit: float = PM10_DAILY_LIMIT,
              F.max("pm10").alias("max_pm10"))
         .withColumn("pm10_compliant", F.col("pm10_days_over") <= allowed_days)
     )
+
+
+def pollution_episodes(daily: DataFrame, limit: float = PM10_DAILY_LIMIT) -> DataFrame:
+    """Unbroken runs of days on which a station's mean PM10 is strictly above ``limit``.
+
+    A station's level on a date is the mean over its rows of that date, whatever their
+    position.  Days on which nothing was stored end an episode.  Rows without a finite
+    PM10 are left out.
+    """
+    over = (daily.where(is_finite("avg_PM10")).groupBy("location", "date").agg(F.avg("avg_PM10").alias("pm10"))
+            .where(F.col("pm10") > limit))
+    # consecutive dates less their number in the row give the same day
+    number = F.row_number().over(Window.partitionBy("location").orderBy("date"))
+    return (over.withColumn("_run", F.date_sub("date", number)).groupBy("location", "_run")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days"),
+                 F.avg("pm10").alias("mean_PM10"), F.max("pm10").alias("peak_PM10"))
+            .drop("_run"))

@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import correlation, findings as findings_ops, quality, selection, statistics
+from airshed.operators import correlation, findings as findings_ops, forecasting, quality, selection, space, statistics
 from airshed.operators.cleaning import clean_feed
 from airshed.operators.pairing import hourly_profile as hourly_of, join_coverage as coverage_of
-from airshed.operators.pairing import joined_readings as pairs_of, key_sums
+from airshed.operators.pairing import joined_readings as pairs_of, key_sums, nearest_weather_daily as nearest_weather
 from airshed.plans import etl, maintenance
 from airshed.plans.workspace import new_table_path
 from airshed.schemas import POLLUTION, WEATHER
@@ -153,6 +153,11 @@ def hourly_profile(spark, tables_dir, raw_dir=ARCHIVE_DIR):
                               clean_weather(spark, tables_dir, raw_dir)))
 
 
+def nearest_weather_daily(spark, tables_dir, tolerance=300, raw_dir=ARCHIVE_DIR):
+    """A daily table that keeps every particulate reading, with the weather nearest in time."""
+    return nearest_weather(clean_pollution(spark, tables_dir, raw_dir), clean_weather(spark, tables_dir, raw_dir), tolerance)
+
+
 # ------------------------------------------------------------- data quality
 
 def join_coverage(spark, tables_dir, raw_dir=ARCHIVE_DIR):
@@ -296,6 +301,30 @@ def limit_exceedances(spark, tables_dir):
     return statistics.limit_exceedances(daily_store(spark, tables_dir))
 
 
+def pollution_episodes(spark, tables_dir, limit=statistics.PM10_DAILY_LIMIT):
+    """Each station's unbroken runs of days above the PM10 limit."""
+    return statistics.pollution_episodes(daily_store(spark, tables_dir), limit)
+
+
+def station_pair_correlation(spark, tables_dir, distance=1500.0):
+    """Correlation of the daily PM2.5 of neighbouring stations."""
+    return space.station_pair_correlation(daily_store(spark, tables_dir), distance)
+
+
+def pollution_surface(spark, tables_dir, year=2022, month=1):
+    """PM2.5 estimated between the stations, on a grid, for one period."""
+    return space.pollution_surface(daily_store(spark, tables_dir), year, month)
+
+
+def pm25_forecast(spark, tables_dir, test_days=90):
+    """PM2.5 of the last days forecast from earlier ones; prints how far it is off."""
+    found = forecasting.pm25_forecast(daily_store(spark, tables_dir), test_days)
+    own, plain = found.agg(*[F.avg(F.abs(F.col("actual") - F.col(c))) for c in ("prediction", "history_mean")]).first()
+    if own is not None:
+        print(f"mean absolute error: {own:.2f} µg/m³; {plain:.2f} when always predicting the mean of the history")
+    return found.drop("history_mean")
+
+
 def approx_period_quartiles(spark, tables_dir):
     """Approximate quartiles of the five metrics per year and month."""
     return statistics.approx_quartiles(daily_store(spark, tables_dir))
