@@ -18,42 +18,42 @@ from pyspark.sql import functions as F
 from airshed.llm.vectors import best_hits, search_blocks, valid_vectors
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
+#: Queries that read a block's lists side by side; their scores take 16 MB.
+QUERIES_AT_ONCE = 256
 
 
-def threshold_top(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the ``k`` best vectors for one query, other than the one with id ``own``.
+def threshold_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and scores of each query's ``k`` best vectors, itself left out.
 
-    ``lists`` holds, per dimension, the rows in ascending order of that component.
+    ``lists`` holds, per dimension, the rows in ascending order of that component.  The
+    queries read from both ends of all lists in step, and what they meet is scored for
+    all that are still open.
     """
-    n = len(vectors)
-    used = np.flatnonzero(query)
-    if not len(used):
-        used = np.arange(1)
-    # read every list so that products descend
-    heads = np.where((query[used] > 0)[None, :], lists[::-1, used], lists[:, used])
-    met, scores = np.zeros(n, bool), np.full(n, -np.inf)
+    n, each = len(vectors), np.arange(vectors.shape[1])
+    scores, met = np.full((len(queries), n), -np.inf), np.zeros(n, bool)
+    rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+    least, still = np.full(len(queries), -np.inf), np.arange(len(queries))
     depth, step = 0, max(k, n // 64)
-    while depth < n:
+    while len(still) and not met.all():
         to = min(n, depth + step)
         new = np.zeros(n, bool)
-        new[heads[depth:to]] = True
-        new &= ~met
-        met |= new
-        if new.sum() > n // 4:
-            scores[new] = (vectors @ query)[new]
-        else:
-            scores[new] = vectors[new] @ query
-        scores[ids == own] = -np.inf
-        bound = vectors[heads[to - 1], used] @ query[used]
-        if k < n and np.partition(scores, n - k)[n - k] > bound or met.all():
-            break
+        new[lists[depth:to]] = new[lists[n - to: n - depth]] = True
+        new = np.flatnonzero(new & ~met)
+        met[new] = True
+        found = queries[still] @ vectors[new].T
+        found[query_ids[still][:, None] == ids[new][None, :]] = -np.inf
+        scores[np.ix_(still, new)] = found
+        if k < n:
+            least[still] = np.partition(scores[still], n - k, axis=1)[:, n - k]
+        bound = rising[still] @ vectors[lists[n - to], each] + falling[still] @ vectors[lists[to - 1], each]
+        still = still[least[still] <= bound]
         depth, step = to, 2 * step
-    found = np.flatnonzero(scores > -np.inf)
-    if len(found) > k:
-        least = np.partition(scores[found], len(found) - k)[len(found) - k]
-        found = found[scores[found] >= least]
-        found = found[np.lexsort((ids[found], -scores[found]))[:k]]
-    return found, scores[found]
+    query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((ids[row], -scores[query, row], query))
+    query, row = query[order], row[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    query, row = query[kept], row[kept]
+    return query_ids[query], ids[row], scores[query, row]
 
 
 def exact_neighbours(table: DataFrame, is_query: str, k: int = 20, scale: float = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -73,9 +73,8 @@ def exact_neighbours(table: DataFrame, is_query: str, k: int = 20, scale: float
 
     def find(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, own: np.ndarray) -> Iterator[tuple]:
         lists = np.argsort(own, axis=0, kind="stable")
-        for query_id, query in zip(query_ids.tolist(), queries):
-            rows, scores = threshold_top(query, own, ids, lists, k, query_id)
-            yield np.full(len(rows), query_id), ids[rows], scores
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            yield threshold_top(query_ids[at: at + QUERIES_AT_ONCE], queries[at: at + QUERIES_AT_ONCE], ids, own, lists, k)
 
     hits = search_blocks(dealt(vectors.where(is_query), "group", groups, "block", blocks), dealt(vectors, "block", blocks, "group", groups), ["group", "block"], find)
     return best_hits(hits, k).withColumn("score", F.col("score").cast("long"))
