@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.vectors import best_hits, search_blocks, valid_vectors
+from airshed.llm.vectors import best_hits, first_of_each, search_blocks, valid_vectors
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 #: Queries that read a block's lists side by side; their scores take 16 MB.
@@ -49,10 +49,8 @@ def threshold_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         still = still[least[still] <= bound]
         depth, step = to, 2 * step
     query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-    order = np.lexsort((ids[row], -scores[query, row], query))
-    query, row = query[order], row[order]
-    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
-    query, row = query[kept], row[kept]
+    best = first_of_each(query, ids[row], scores[query, row], k)
+    query, row = query[best], row[best]
     return query_ids[query], ids[row], scores[query, row]
 
 

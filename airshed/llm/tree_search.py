@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.vectors import best_hits, matrix, search_blocks, valid_vectors
+from airshed.llm.vectors import best_hits, first_of_each, matrix, search_blocks, valid_vectors
 
 BRANCHES = 8
 #: Vectors that a leaf aims for, and the most that are searched in one piece.
@@ -144,15 +144,16 @@ def near_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: float
 
     def find(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, own: np.ndarray) -> Iterator[tuple]:
         for at in range(0, len(queries), 512):
-            scores = queries[at: at + 512] @ own.T
-            scores[query_ids[at: at + 512][:, None] == ids[None, :]] = -np.inf
-            for query_id, query, row in zip(query_ids[at: at + 512].tolist(), queries[at: at + 512], scores):
-                # equal scores may differ in their last bits here: keep all near the k-th, then score them plainly
-                least = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
-                best = np.flatnonzero((row >= least - 1e-9 * abs(least) if np.isfinite(least) else row > -np.inf) & (row > -np.inf))
-                exact = (own[best] * query).sum(axis=1)
-                order = np.lexsort((ids[best], -exact))[:k]
-                yield np.full(len(order), query_id), ids[best[order]], exact[order]
+            some, asked = queries[at: at + 512], query_ids[at: at + 512]
+            scores = some @ own.T
+            scores[asked[:, None] == ids[None, :]] = -np.inf
+            least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(some), -np.inf)
+            # equal scores may differ in their last bits here: keep all near the k-th, then score them plainly
+            least = np.where(least > -np.inf, least - 1e-9 * np.abs(least), least)
+            query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            exact = (own[row] * some[query]).sum(axis=1)
+            best = first_of_each(query, ids[row], exact, k)
+            yield asked[query[best]], ids[row[best]], exact[best]
 
     filed = vectors.mapInArrow(file, "id long, v array<double>, leaf long")
     sizes = filed.groupBy("leaf").count().collect()

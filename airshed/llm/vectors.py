@@ -37,6 +37,13 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, keys: list[str], find:
     return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(cell, HITS)
 
 
+def first_of_each(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best hits of each query number, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    return order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+
+
 def best_hits(hits: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of each query's hits, ranked from 1, ties to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
