@@ -156,10 +156,19 @@ def near_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: float
             yield asked[query[best]], ids[row[best]], exact[best]
 
     filed = vectors.mapInArrow(file, "id long, v array<double>, leaf long")
-    sizes = filed.groupBy("leaf").count().collect()
-    blocks = F.create_map(*(F.lit(int(x)) for r in sizes for x in (r[0], -(-r[1] // BLOCK_VECTORS))))
-    filed = filed.withColumn("block", F.pmod(F.xxhash64("id"), blocks[F.col("leaf").cast("int")]))
+    # neighbouring leaves are searched together, so that a query's hits in them are merged at once; a large leaf is cut up
+    groups, pieces, held = {}, [], BLOCK_VECTORS
+    for leaf, size in sorted((r[0], r[1]) for r in filed.groupBy("leaf").count().collect()):
+        if held + size > BLOCK_VECTORS:
+            pieces.append(-(-size // BLOCK_VECTORS))
+            held = 0
+        held += size
+        groups[leaf] = len(pieces) - 1
+    group_of = F.create_map(*(F.lit(x) for pair in groups.items() for x in pair))
+    parts = F.array(*map(F.lit, pieces))
+    filed = (filed.withColumn("leaf", group_of[F.col("leaf").cast("int")])
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.get(parts, F.col("leaf")))))
     asked = (vectors.where(is_query).mapInArrow(walk, "id long, v array<double>, leaves array<long>")
-             .select("id", "v", F.explode("leaves").alias("leaf")).where(blocks[F.col("leaf").cast("int")].isNotNull())
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("leaf").cast("int")].cast("long") - 1))))
+             .select("id", "v", F.explode(F.array_distinct(F.transform("leaves", lambda x: group_of[x.cast("int")]))).alias("leaf")).where("leaf is not null")
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.get(parts, F.col("leaf")).cast("long") - 1))))
     return best_hits(search_blocks(asked, filed, ["leaf", "block"], find), k)
