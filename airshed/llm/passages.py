@@ -1,13 +1,14 @@
-"""Passages that documents repeat from earlier ones, found even when a few words differ.
+"""Passages that documents repeat from earlier ones, found even when some words differ.
 
 Every document gives seeds: runs of ``seed_words`` words that are the least of some
 window of ``window`` runs, so that two texts sharing ``seed_words + window - 1``
 words in a row share a seed.  Each occurrence of a seed is matched with its first one
 (smallest document id), never with all others, so a passage in a million documents
 makes a million matches.  The matches of two documents are chained in order, with a
-cost for the gaps, through a Fenwick tree; each chain is aligned outwards word by word
-from its ends.  What a document repeats from one or several earlier ones is then merged
-into passages.
+cost for the gaps, through a Fenwick tree.  Along each chain the words of both texts are
+aligned, over changed, added and missing words; where they stop agreeing the passage
+ends, and a later match of the chain begins another one.  What a document repeats from
+one or several earlier ones is then merged into passages.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from pyspark.sql import functions as F
 from airshed.llm.tables import stored
 from airshed.llm.words import runs_of, text_bytes, text_slices, words_of
 
-#: Words of context kept on each side of a seed, four bits of hash each.
-CONTEXT = 16
 GAP_COST = 0.1
+#: Most words that may differ at one place of a passage, and how many must agree after it.
+MOST_CHANGED, AGREEING = 8, 4
+#: Words compared beyond the outer matches of a chain; text that agrees for longer has a match of its own.
+MARGIN = 96
+#: Shorter parts don't count, as common phrases agree by chance.
+LEAST_PART = 16
 PASSAGES = "id long, begin long, end long, other long, other_begin long, other_end long"
 
 
@@ -38,19 +43,6 @@ def _slide(x: np.ndarray, window: int, pick: Callable) -> np.ndarray:
     return x
 
 
-def _nibbles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the 16 words before it (nearest lowest) and from it on (nearest lowest), never 0 inside a text."""
-    own = (words % np.uint64(15)) + np.uint64(1)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    before, after = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
-    for i in range(min(CONTEXT, len(words))):
-        same = text[i:] == text[: len(text) - i]
-        after[: len(text) - i] |= np.where(same, own[i:], 0).astype(np.uint64) << np.uint64(4 * i)
-        if i:
-            before[i:] |= np.where(same, own[: len(text) - i], 0).astype(np.uint64) << np.uint64(4 * (i - 1))
-    return before, after
-
-
 def _seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = np.uint64(2**64 - 1)
@@ -68,28 +60,59 @@ def _seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
                 padded = np.concatenate([np.full(window - 1, most), runs, np.full(window - 1, most)])
                 least = _slide(padded, window, np.minimum)
                 at_word = np.flatnonzero((_slide(np.where(least == most, 0, least), window, np.maximum) == runs) & (runs != most))
-                before, after = _nibbles(words, first)
                 text = np.searchsorted(first, at_word, "right") - 1
-                ends = np.minimum(at_word + seed_words, len(words) - 1)
-                inside = at_word + seed_words < first[text + 1]
-                yield pa.record_batch([
-                    pa.array(runs[at_word].view(np.int64)), pa.array(ids[row + text]), pa.array((at_word - first[text]).astype(np.int32)),
-                    pa.array(before[at_word].view(np.int64)), pa.array(np.where(inside, after[ends], 0).astype(np.uint64).view(np.int64))],
-                    ["seed", "id", "pos", "before", "after"])
+                yield pa.record_batch([pa.array(runs[at_word].view(np.int64)), pa.array(ids[row + text]), pa.array((at_word - first[text]).astype(np.int32))],
+                                      ["seed", "id", "pos"])
+
+    return texts.mapInArrow(seeds, "seed long, id long, pos int")
+
+
+def _coded(texts: DataFrame) -> DataFrame:
+    """(id, words): every text as UTF-16, one character a word."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, at in text_slices(batch.column(1)):
+                words, _, first = words_of(data, at)
+                # below the surrogates, so that every code is a character
+                codes = (words % np.uint64(0xD7FF) + np.uint64(1)).astype("<u2").tobytes()
+                yield pa.record_batch([batch.column(0).slice(row, len(at) - 1), pa.array([codes[2 * a: 2 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())],
+                                      ["id", "words"])
+
+    return texts.mapInArrow(code, "id long, words binary")
 
-    return texts.mapInArrow(seeds, "seed long, id long, pos int, before long, after long")
 
+_STEPS = sorted(((x, y) for x in range(MOST_CHANGED + 1) for y in range(MOST_CHANGED + 1) if x or y), key=lambda s: (max(s), abs(s[0] - s[1])))
 
-def _agree(a: int, b: int) -> int:
-    """How many words next to a seed are the same in both contexts."""
-    n = 0
-    while n < CONTEXT and a & 15 and a & 15 == b & 15:
-        a, b, n = a >> 4, b >> 4, n + 1
-    return n
+
+def _reach(a: str, b: str, i: int, j: int) -> tuple[int, int]:
+    """Where ``a`` from ``i`` and ``b`` from ``j`` on stop agreeing, apart from words changed, added or missing."""
+    while True:
+        while a[i: i + 64] == b[j: j + 64] and i + 64 <= len(a) and j + 64 <= len(b):
+            i, j = i + 64, j + 64
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        for x, y in _STEPS:
+            if j + y + AGREEING <= len(b) and a.startswith(b[j + y: j + y + AGREEING], i + x):
+                i, j = i + x, j + y
+                break
+        else:
+            return i, j
+
+
+def align(a: str, b: str, matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Stretches (begin and end in ``a``, then in ``b``) where the texts agree around ``matches``, which ascend in both."""
+    out, end, other_end = [], 0, 0
+    for p, q in matches:
+        if p < end or q < other_end:
+            continue
+        left, other_left = _reach(a[end: p][::-1], b[other_end: q][::-1], 0, 0)
+        end, other_end = _reach(a, b, p, q)
+        out.append((p - left, end, q - other_left, other_end))
+    return out
 
 
-def chain(own: list[int], other: list[int], seed_words: int) -> list[tuple[int, int]]:
-    """Split matches into chains that ascend in both texts: (first, last) index of each, best first.
+def chain(own: list[int], other: list[int], seed_words: int) -> list[list[int]]:
+    """Split matches into chains that ascend in both texts: the indexes of each, best first.
 
     ``own`` ascends.  A match adds the words of its seed and pays for the words skipped
     since its predecessor in either text.  That cost splits into a part of each end, so
@@ -122,22 +145,25 @@ def chain(own: list[int], other: list[int], seed_words: int) -> list[tuple[int,
     used, out = [False] * len(own), []
     for i in sorted(range(len(own)), key=lambda i: -score[i]):
         if not used[i]:
-            j = i
-            used[j] = True
-            while previous[j] >= 0 and not used[previous[j]]:
-                j = previous[j]
+            links = [i]
+            used[i] = True
+            while (j := previous[links[-1]]) >= 0 and not used[j]:
+                links.append(j)
                 used[j] = True
-            out.append((j, i))
+            out.append(links[::-1])
     return out
 
 
 def _chained(matches: DataFrame, seed_words: int) -> DataFrame:
-    """Passages (begin and end in words) that a document shares with one earlier document."""
-    def passages(rows: list[tuple]) -> Iterator[tuple]:
+    """(id, other, own_at, other_at): chains of the places that a document shares with one earlier document."""
+    def chains(rows: list[tuple]) -> Iterator[tuple]:
         own, other = [r[2] for r in rows], [r[3] for r in rows]
-        for i, j in chain(own, other, seed_words):
-            left, right = _agree(rows[i][4], rows[i][6]), _agree(rows[j][5], rows[j][7])
-            yield (rows[i][0], own[i] - left, own[j] + seed_words + right, rows[i][1], other[i] - left, other[j] + seed_words + right)
+        for links in chain(own, other, seed_words):
+            yield (*rows[0][:2], [own[i] for i in links], [other[i] for i in links])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["id", "other", "own_at", "other_at"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
@@ -145,17 +171,37 @@ def _chained(matches: DataFrame, seed_words: int) -> DataFrame:
             out: list[tuple] = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if group and group[-1][:2] != row[:2]:
-                    out += passages(group)
+                    out += chains(group)
                     group = []
                 group.append(row)
             if out:
-                yield _batch(out)
+                yield batch_of(out)
         if group:
-            yield _batch(list(passages(group)))
+            yield batch_of(list(chains(group)))
 
     return (matches.repartition("id", "other").sortWithinPartitions("id", "other", "pos", "first_pos")
-            .select("id", "other", "pos", "first_pos", *(F.col(c).bitwiseAND(F.lit(2**63 - 1)).alias(c) for c in ("before", "after", "first_before", "first_after")))
-            .mapInArrow(walk, PASSAGES))
+            .select("id", "other", "pos", "first_pos").mapInArrow(walk, "id long, other long, own_at array<int>, other_at array<int>"))
+
+
+def _aligned(chains: DataFrame, coded: DataFrame, seed_words: int) -> DataFrame:
+    """Passages (begin and end in words) along the chains, from the words of both documents."""
+    def part(at: str) -> F.Column:
+        return F.expr(f"substring(words, 2 * greatest(0, {at}[0] - {MARGIN}) + 1, 2 * (element_at({at}, -1) - greatest(0, {at}[0] - {MARGIN}) + {seed_words + MARGIN}))")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for id_, other, own_at, other_at, own, source in zip(*(c.to_pylist() for c in batch.columns)):
+                p, q = max(0, own_at[0] - MARGIN), max(0, other_at[0] - MARGIN)
+                for a, b, c, d in align(own.decode("utf-16-le"), source.decode("utf-16-le"), [(x - p, y - q) for x, y in zip(own_at, other_at)]):
+                    if b - a >= LEAST_PART:
+                        out.append((id_, a + p, b + p, other, c + q, d + q))
+            if out:
+                yield _batch(out)
+
+    return (chains.join(coded, "id").withColumn("own", part("own_at")).drop("words")
+            .join(coded.withColumnRenamed("id", "other"), "other").withColumn("source", part("other_at"))
+            .select("id", "other", "own_at", "other_at", "own", "source").mapInArrow(walk, PASSAGES))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -178,11 +224,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 8,
     first = seeds.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last").select("seed", "other")
     shared = stored(seeds.join(first, "seed"), "shared-seeds")
     # one place for a seed that its first document holds several times
-    places = (shared.where("id = other").groupBy("seed").agg(
-        F.min("pos").alias("first_pos"), F.min_by("before", "pos").alias("first_before"), F.min_by("after", "pos").alias("first_after")))
+    places = shared.where("id = other").groupBy("seed").agg(F.min("pos").alias("first_pos"))
     matches = shared.where("id > other").join(places, "seed")
-    found = _chained(matches, seed_words).where(f"end - begin >= {seed_words + window // 2}")
-    merged = _merged(found, min_words)
+    merged = _merged(_aligned(_chained(matches, seed_words), _coded(texts), seed_words), min_words)
     return merged.select(F.col("id").alias(id_col), F.col("begin").alias("begin_word"), F.col("end").alias("end_word"), F.col("other").alias("source_id"),
                          F.col("other_begin").alias("source_begin_word"), F.col("other_end").alias("source_end_word"))
 

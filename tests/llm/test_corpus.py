@@ -61,6 +61,16 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert left[10].split() == words(70, 5) and left[3] == "" and left[4] is None and len(left) == 13
 
 
+def test_only_matching_text_is_a_passage(spark):
+    header, footer = words(60, 21), words(60, 22)
+    bodies = {i: words(60, 30 + i) for i in (1, 2)}
+    docs = spark.createDataFrame([(i, " ".join(header + own + footer)) for i, own in bodies.items()], "doc_id long, text string")
+    found = passages.repeated_passages(docs)
+    assert sorted((r.doc_id, r.begin_word, r.end_word, r.source_begin_word) for r in found.collect()) == [(2, 0, 60, 0), (2, 120, 180, 120)]
+    left = {r.doc_id: r.text for r in passages.without_passages(docs, found).collect()}
+    assert left[2].split() == bodies[2] and left[1].split() == header + bodies[1] + footer
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from hashlib import sha256
 
