@@ -208,7 +208,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "begin", "end", "other", "other_begin", "other_end"])
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 8, window: int = 16,
+def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 6, window: int = 8,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage of at least ``min_words`` words that a document repeats from earlier ones.
 

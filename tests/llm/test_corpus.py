@@ -71,6 +71,18 @@ def test_only_matching_text_is_a_passage(spark):
     assert left[2].split() == bodies[2] and left[1].split() == header + bodies[1] + footer
 
 
+def test_passages_with_changed_added_and_missing_words_are_found(spark):
+    rows = []
+    for i in range(100):
+        shared = words(60, 1000 + i)
+        edited = shared.copy()
+        for at in range(55, 0, -10):
+            edited[at: at + 1] = [["changed"], [], [edited[at], "added"]][i % 3]
+        rows += [(i, " ".join(words(50, 2000 + i) + shared + words(50, 3000 + i))), (100 + i, " ".join(words(50, 4000 + i) + edited + words(50, 5000 + i)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.source_id == r.doc_id - 100 and abs(r.begin_word - 50) <= 1 for r in found) and len(found) >= 95
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from hashlib import sha256
 
