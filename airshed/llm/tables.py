@@ -57,6 +57,11 @@ def fold(id_col: F.Column, folds: int) -> F.Column:
     return F.crc32(id_col.cast("string").cast("binary")) % folds
 
 
+def sampled(hashed: F.Column, share: float) -> F.Column:
+    """Whether a row is in a sample of ``share`` of all rows, however small, by a 64-bit hash."""
+    return hashed.bitwiseAND(F.lit(2**63 - 1)) <= min(2**63 - 1, int(share * 2**63))
+
+
 def class_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, or all where there are fewer, chosen by a hash of the id.
 
@@ -68,7 +73,7 @@ def class_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
         return rows.limit(0)
     chosen = F.lit(False)
     for value, share in shares.items():
-        chosen = chosen | ((F.col(label) == value) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share)))
+        chosen = chosen | ((F.col(label) == value) & sampled(F.xxhash64("id"), share))
     return rows.where(chosen)
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.tables import sampled
 from airshed.llm.vectors import best_hits, first_of_each, matrix, search_blocks, valid_vectors
 
 BRANCHES = 8
@@ -125,7 +126,7 @@ def near_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: float
     vectors = valid_vectors(table, id_col, vector_col).where("exists(v, x -> x <> 0)")
     total, longest = vectors.agg(F.count("*"), F.max(F.expr("sqrt(aggregate(v, 0D, (s, x) -> s + x * x))"))).first()
     share = min(1.0, sample / max(1, total))
-    rows = vectors.where(F.pmod(F.xxhash64("id", F.lit("tree")), F.lit(1_000_000)) < int(1_000_000 * share)).orderBy("id").select("v").collect()
+    rows = vectors.where(sampled(F.xxhash64("id", F.lit("tree")), share)).orderBy("id").select("v").collect()
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     plain = np.array([r.v for r in rows])

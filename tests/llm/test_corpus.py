@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.llm import bpe, jaccard_join, languages, licences, packing, passages, quality, threshold_search, toxicity, tree_search
+from airshed.llm.tables import class_sample
 
 DOCS = "doc_id long, text string, lang string, id string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -155,6 +157,11 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert all(0 <= x <= 1 for x in (*good.values(), *bad.values())) and len(good) == len(bad) == 402
 
 
+def test_samples_of_very_large_classes_are_not_empty(spark):
+    rows = spark.range(30_000_000).withColumn("label", F.lit("en"))
+    assert 5 <= class_sample(rows, "label", 20).count() <= 40
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
