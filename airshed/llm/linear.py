@@ -45,14 +45,18 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cos
     return weights[:-1], float(weights[-1])
 
 
-def fit_logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Coefficients (last one the constant) that turn the columns of ``x`` into the odds of label 1, by Newton steps."""
+def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Coefficients (last one the constant) that turn the columns of ``x`` into the odds of label 1, by Newton steps.
+
+    ``weights`` says how many examples each row stands for; only their ratios count.
+    """
+    weights = weights * (len(weights) / max(1e-12, weights.sum()))
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w))
-        step = np.linalg.solve(curve, x.T @ (labels - p) - 0.01 * w)
+        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w))
+        step = np.linalg.solve(curve, x.T @ (weights * (labels - p)) - 0.01 * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break

@@ -35,14 +35,14 @@ def _present(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
 class QualityModel:
     """Scaled n-gram weights and the calibration of their margins."""
 
-    def __init__(self, rows: list[tuple[int, np.ndarray]]):
-        labels = np.array([label for label, _ in rows])
-        self.prior = float(labels.mean()) if len(rows) else 0.5
+    def __init__(self, rows: list[tuple[int, np.ndarray, float]]):
+        labels, stands_for = np.array([r[0] for r in rows]), np.array([r[2] for r in rows])
+        self.prior = float(np.average(labels, weights=stands_for)) if len(rows) else 0.5
         self.ratio = self.weights = None
         if len(set(labels.tolist())) < 2:
             return
         counts = np.ones((2, FEATURES))
-        for label, own in rows:
+        for label, own, _ in rows:
             counts[label, own] += 1
         counts /= counts.sum(axis=1, keepdims=True)
         self.ratio = np.log(counts[1] / counts[0])
@@ -54,7 +54,7 @@ class QualityModel:
         scaled = [(rows[k][1], self.ratio[rows[k][1]] / self._norm(rows[k][1])) for k in fit]
         weights, self.bias = fit_hinge(scaled, np.where(labels[fit] == 1, 1, -1))
         self.weights = weights * self.ratio
-        self.scale = fit_logistic(np.array([[self.margin(rows[k][1])] for k in rest]), labels[rest])
+        self.scale = fit_logistic(np.array([[self.margin(rows[k][1])] for k in rest]), labels[rest], stands_for[rest])
 
     def _norm(self, own: np.ndarray) -> float:
         return max(1e-9, float(np.sqrt(self.squares[own].sum())))
@@ -81,20 +81,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, label_co
         for batch in batches:
             for row, data, at in text_slices(batch.column(1)):
                 own = [x.astype("<u2").tobytes() for x in _present(data, at)]
-                yield pa.record_batch([batch.column(0).slice(row, len(own)), pa.array(own, pa.binary())], ["label", "grams"])
+                yield pa.record_batch([batch.column(0).slice(row, len(own)), pa.array(own, pa.binary()), batch.column(2).slice(row, len(own))], ["label", "grams", "weight"])
 
     chosen = class_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)"), "label", sample)
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
-             .select("label", "text").mapInArrow(features, "label int, grams binary").collect())
-    rows = sorted((bytes(r.grams), r.label) for r in found)
+             .select("label", "text", "weight").mapInArrow(features, "label int, grams binary, weight double").collect())
+    rows = sorted((bytes(r.grams), r.label, r.weight) for r in found)
     order = np.random.default_rng(0).permutation(len(rows)).tolist()
-    return QualityModel([(rows[k][1], np.frombuffer(rows[k][0], "<u2").astype(np.int64)) for k in order])
+    return QualityModel([(rows[k][1], np.frombuffer(rows[k][0], "<u2").astype(np.int64), rows[k][2]) for k in order])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, score) of every row: how likely its whole text is of quality, 0 to 1.
 
-    Null and empty texts get the share of label 1 among the examples.  Other columns are
+    Null and empty texts get the share of label 1 among the labels.  Other columns are
     ignored.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,16 +65,18 @@ def sampled(hashed: F.Column, share: float) -> F.Column:
 def class_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, or all where there are fewer, chosen by a hash of the id.
 
-    ``rows`` has a column ``id``.  The result is bounded by ``per_class`` and the number
+    ``rows`` has a column ``id``; the result also has ``weight``, how many rows each one
+    stands for, as classes are sampled unequally.  The result is bounded by ``per_class`` and the number
     of classes, so it may be broadcast.
     """
     shares = {r[0]: min(1.0, per_class / r[1]) for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not shares:
-        return rows.limit(0)
-    chosen = F.lit(False)
+        return rows.limit(0).withColumn("weight", F.lit(1.0))
+    chosen, weight = F.lit(False), F.lit(1.0)
     for value, share in shares.items():
         chosen = chosen | ((F.col(label) == value) & sampled(F.xxhash64("id"), share))
-    return rows.where(chosen)
+        weight = F.when(F.col(label) == value, 1 / share).otherwise(weight)
+    return rows.where(chosen).withColumn("weight", weight)
 
 
 def texts_where(docs: DataFrame, text_col: str, decide: Callable[[pa.Array], np.ndarray]) -> DataFrame:

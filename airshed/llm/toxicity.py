@@ -136,11 +136,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, label_c
         own = Dictionaries(*content)
         for batch in batches:
             for row, texts in _slices(batch.column(1)):
-                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(own.features(texts).tolist(), pa.list_(pa.float64()))], ["label", "x"])
+                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(own.features(texts).tolist(), pa.list_(pa.float64())), batch.column(2).slice(row, len(texts))], ["label", "x", "weight"])
 
-    held = rows.where("rest").select("label", "text").mapInArrow(features, "label int, x array<double>").collect()
+    held = rows.where("rest").select("label", "text", "weight").mapInArrow(features, "label int, x array<double>, weight double").collect()
     width = 2 * len(SAVED)
-    return ToxicityModel(*content, fit_logistic(np.array([r.x for r in held]).reshape(-1, width), np.array([r.label for r in held], float)))
+    return ToxicityModel(*content, fit_logistic(np.array([r.x for r in held]).reshape(-1, width), np.array([r.label for r in held], float), np.array([r.weight for r in held], float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

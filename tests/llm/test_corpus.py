@@ -162,6 +162,18 @@ def test_samples_of_very_large_classes_are_not_empty(spark):
     assert 5 <= class_sample(rows, "label", 20).count() <= 40
 
 
+def test_scores_are_true_chances_when_classes_are_sampled(spark):
+    # "zorgle" is made up for the test; a tenth of the texts have label 1, and 60 % of those hold it
+    marked = [i % 50 in (0, 10, 20) for i in range(6000)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0), int(i % 10 == 0)) for i in range(6000)], "doc_id long, quality int, toxic int")
+    short = spark.createDataFrame([*((i, "zorgle" if m else "plain") for i, m in enumerate(marked)), (9000, "")], "doc_id long, text string")
+    good = {r.doc_id: r.score for r in quality.score_quality(short, quality.fit_quality(short, labels, sample=550)).collect()}
+    assert abs(good[9000] - 0.1) < 0.03 and abs(good[1] - 0.04 / 0.94) < 0.04
+    docs = spark.createDataFrame([(i, " ".join(words(20, i) + ["zorgle"] * m)) for i, m in enumerate(marked)], "doc_id long, text string")
+    bad = [r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, sample=550)).collect()]
+    assert abs(np.mean(bad) - 0.1) < 0.05
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
