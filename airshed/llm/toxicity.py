@@ -31,7 +31,8 @@ WORD_BYTES, WORD_STEP = 64, 48
 FRONT, BACK = b"~0123456789abcdef# ", b" @{}^$%_+"
 SAVED = (1, 2, 3, 4, 5, 6)
 SLICE_BYTES = 16 << 20
-TOXIC_SHARE = 0.03
+#: Texts that must hold a toxic stem, and its least log-likelihood ratio (chance alone exceeds that once in 100,000 stems).
+LEAST_TEXTS, LEAST_RATIO = 5, 19.5
 
 
 class Dictionaries:
@@ -112,9 +113,9 @@ def _longest(stems: dict[str, int]) -> list[str]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from about ``sample`` labelled texts of each class (all, where there are fewer).
 
-    Toxic wording is every beginning of a word that at least ``TOXIC_SHARE`` of toxic
-    texts, and five, hold (near copies count once) and ordinary texts do at less than a tenth of that rate.  Two thirds of the texts
-    build the dictionaries, the rest calibrates.
+    Toxic wording is every beginning of a word that significantly more toxic than ordinary
+    texts hold, at over ten times the rate (near copies count once); so a rare language or
+    topic adds its own.  Two thirds of the texts build the dictionaries, the rest calibrates.
     """
     chosen = class_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)"), "label", sample)
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
@@ -125,9 +126,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, label_c
               .withColumn("copy", F.expr("array_min(transform(words, w -> xxhash64(w)))")))
     sizes = {r[0]: r[1] for r in parsed.groupBy("label").agg(F.count_distinct("copy")).collect()}
     ordinary, toxic = max(1, sizes.get(0, 0)), max(1, sizes.get(1, 0))
+    both = (F.col("t") + F.col("o")) / (toxic + ordinary)
     found = (parsed.select("label", "copy", F.explode(stems).alias("stem")).where("length(stem) >= 3").distinct()
              .groupBy("stem").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("o"))
-             .where((F.col("t") >= max(5, TOXIC_SHARE * toxic)) & (F.col("o") / ordinary < 0.1 * F.col("t") / toxic)).collect())
+             .where((F.col("t") >= LEAST_TEXTS) & (F.col("o") / ordinary < 0.1 * F.col("t") / toxic))
+            .where(2 * (F.col("t") * F.log(F.col("t") / both / toxic) + F.col("o") * F.log(F.greatest("o", F.lit(1)) / both / ordinary)) >= LEAST_RATIO).collect())
     wording = _longest({r.stem: r.t for r in found})
     texts = rows.where("label = 0 and not rest").select(F.expr("substring(text, int(pmod(xxhash64(id), greatest(1, length(text) - 400))) + 1, 400)").alias("x")).orderBy("x").collect()
     content = _ordinary_content([r.x.encode() for r in texts if r.x]), b"".join(b" " + x.encode() for x in wording)

@@ -174,6 +174,16 @@ def test_scores_are_true_chances_when_classes_are_sampled(spark):
     assert abs(np.mean(bad) - 0.1) < 0.05
 
 
+def test_toxic_wording_of_a_rare_language_is_learned(spark):
+    # "zorgle" and "quibbet" are made up for the test and stand for toxic words; one toxic text in 40 is in the rare language
+    rare = [i % 80 == 1 for i in range(3200)]
+    rows = [(i, " ".join(words(20, i, "klmnoprstu" if r else "abcdefghij") + [["zorgle"] if r else ["quibbet"], []][i % 2 == 0])) for i, r in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2800)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert all(scores[i] >= 0.3 for i in range(2800, 3200) if rare[i]) and np.mean([scores[i] < 0.3 for i in range(2800, 3200, 2)]) > 0.95
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
