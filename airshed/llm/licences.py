@@ -1,21 +1,26 @@
 """Licences that documents state, recognised by sequences of known sentences.
 
 A text is cut into sentences, and each is reduced to lower-case words and numbers.
-Sentences found in ``SENTENCES`` become identifiers; ``RULES`` name the licence that a
+A known sentence may come in several pieces, as lines wrap before capitals and marks
+stand inside it.  Sentences found in ``SENTENCES`` become identifiers; ``RULES`` name the licence that a
 sequence of identifiers states, with nothing unknown in between.  The longest rule that
 begins at a sentence wins, and sentences inside its match begin no other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences that licences and licence notices consist of, by identifier.  ``#`` stands for any number.
 SENTENCES = {
     "apache-licensed": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\")."],
+    "apache-header": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "apache-comply": ["You may not use this file except in compliance with the License."],
-    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"],
     "as-is-basis": ["Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
     "mit-released": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.", "The MIT License (MIT)", "MIT License"],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
@@ -33,6 +38,8 @@ SENTENCES = {
 }
 #: Licence (SPDX identifier where there is one) and the sentences that state it, in order.
 RULES = [
+    ("Apache-2.0", ["apache-header", "apache-copy", "as-is-basis"]),
+    ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-licensed", "apache-comply", "apache-copy", "as-is-basis"]),
     ("Apache-2.0", ["apache-licensed", "apache-comply"]),
     ("Apache-2.0", ["apache-licensed"]),
@@ -62,25 +69,55 @@ def _plain(sentence: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _statements(plain: list[str], known: dict[str, str], begun: set[str]) -> Iterator[tuple[str, int, int]]:
+    """(licence, first piece, pieces) of each statement in a text's pieces."""
+    def sentence(at: int) -> tuple[str | None, int]:
+        """The longest known sentence that begins at a piece, and the piece after it."""
+        said, best = "", (None, at)
+        while at < len(plain):
+            said, at = f"{said} {plain[at]}".strip(), at + 1
+            if said in known and plain[at - 1]:
+                best = known[said], at
+            if said not in begun:
+                break
+        return best
+
+    at = 0
+    while at < len(plain):
+        best = (0, "", at + 1)
+        if sentence(at)[0]:
+            for licence, wanted in RULES:
+                end = at
+                for name in wanted:
+                    found, end = sentence(end)
+                    if found != name:
+                        break
+                else:
+                    if len(wanted) > best[0]:
+                        best = len(wanted), licence, end
+        if best[0]:
+            yield best[1], at, best[2] - at
+        at = best[2]
+
+
 def stated_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per licence statement: id_col, ``licence``, ``first_sentence`` and ``sentences``.
 
-    Sentences are counted from 0 over the whole text.  A text may state several licences,
-    or one several times.  Null and empty texts state none; other columns are ignored.
+    Sentences are counted from 0 over the whole text, a wrapped one by its pieces.  A text
+    may state several licences, or one several times.  Null and empty texts state none;
+    other columns are ignored.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(s, k) for k, own in SENTENCES.items() for s in own], "said string, sentence string").select(_plain(F.col("said")).alias("plain"), "sentence").distinct()
-    rules = spark.createDataFrame([(n, licence, own, len(own), own[0]) for n, (licence, own) in enumerate(RULES)], "rule int, licence string, wanted array<string>, sentences int, sentence string")
-    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(_HINTS))
-             .select("id", F.posexplode(F.split("text", _BREAKS)).alias("at", "said")).where(F.col("said").rlike(_HINTS) | (F.length("said") < 200))
-             .select("id", "at", _plain(F.col("said")).alias("plain")).join(F.broadcast(known), "plain").select("id", "at", "sentence"))
-    following = Window.partitionBy("id").orderBy("at").rowsBetween(0, max(len(own) for _, own in RULES) - 1)
-    ahead = found.withColumn("ahead", F.collect_list(F.struct("at", "sentence")).over(following))
-    # the sentences wanted must follow each other without a gap
-    fits = F.expr("slice(ahead.sentence, 1, sentences) = wanted and ahead[sentences - 1].at = at + sentences - 1")
-    best = (ahead.join(F.broadcast(rules), "sentence").where(F.size("ahead") >= F.col("sentences")).where(fits)
-            .groupBy("id", "at").agg(F.max_by(F.struct("licence", "sentences"), F.struct("sentences", -F.col("rule"))).alias("r"))
-            .select("id", "at", "r.licence", "r.sentences"))
-    before = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return (best.withColumn("covered", F.max(F.col("at") + F.col("sentences")).over(before)).where("covered is null or covered <= at")
-            .select(F.col("id").alias(id_col), "licence", F.col("at").alias("first_sentence"), "sentences"))
+    said = [(s, name) for name, own in SENTENCES.items() for s in own]
+    known = {" ".join("".join(c if c.isalnum() else " " for c in s.lower()).split()): name for s, name in said}
+    begun = {s[:i] for s in known for i, c in enumerate(s) if c == " "}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(id_, *found) for id_, plain in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for found in _statements(plain, known, begun)]
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (batch.schema.field(0).type, pa.string(), pa.int32(), pa.int32()))],
+                                      ["id", "licence", "first_sentence", "sentences"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(_HINTS))
+    return (texts.select("id", F.transform(F.split("text", _BREAKS), _plain).alias("plain"))
+            .mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, licence string, first_sentence int, sentences int").withColumnRenamed("id", id_col))

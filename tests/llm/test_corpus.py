@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -137,6 +138,28 @@ def test_licence_rules_follow_sentence_order(spark):
     assert sorted((r.doc_id, r.licence, r.sentences) for r in found) == [(1, "MIT", 1), (2, "Apache-2.0", 2)]
 
 
+def test_every_licence_rule_matches_its_wrapped_notice(spark):
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+    notices = [("Apache-2.0", apache)]
+    for licence, wanted in licences.RULES:
+        for k in range(max(len(licences.SENTENCES[name]) for name in wanted)):
+            said = [licences.SENTENCES[name][k % len(licences.SENTENCES[name])] for name in wanted]
+            notices += [(licence, "\n".join(textwrap.fill(s, width, break_on_hyphens=False) for s in said)) for width in (40, 61, 72, 79)]
+    docs = spark.createDataFrame([(i, f"Some words.\n\n{text}\n\nMore words.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.licence) for r in licences.stated_licences(docs).collect())
+    assert found == [(i, licence) for i, (licence, _) in enumerate(notices)]
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(words(40, i, a)), code, "") for i in range(160) for code, a in [[("en", "aehtwo"), ("de", "aehtcz"), ("es", "osaljd"), ("fr", "osaluq")][i % 4]]]
     docs = spark.createDataFrame(rows + [(900, None, "en", ""), (901, "12 !", "en", "")], DOCS)
