@@ -177,16 +177,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
 
 
 def packed_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str, end_id: int = 2,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", owner_col: str | None = None) -> DataFrame:
     """(sequence_id, ids array<int>, documents array<long>): the sequences that ``pack_documents`` laid out.
 
-    ``documents`` names the owner of each piece, in order.  Padding is left to the
+    ``documents`` names the owner of each piece, in order, by ``owner_col`` (``id_col``
+    unless given); only ``id_col`` must be unique.  Padding is left to the
     loader, which knows the id it wants.
     """
     from airshed.llm.bpe import token_ids
 
     ids = token_ids(docs, tokenizer, id_col, text_col).select(F.col(id_col).alias("_id"), F.concat("ids", F.array(F.lit(end_id))).alias("_ids"))
-    pieces = placed.join(ids, F.col(id_col) == F.col("_id")).select(
-        "sequence_id", F.struct("offset", F.col(id_col).alias("owner"), F.expr("slice(_ids, int(start + 1), int(length))").alias("ids")).alias("piece"))
+    owners = docs.select(F.col(id_col).alias("_row"), F.col(owner_col or id_col).cast("long").alias("_owner"))
+    pieces = placed.join(owners, F.col(id_col) == F.col("_row")).join(ids, F.col(id_col) == F.col("_id")).select(
+        "sequence_id", F.struct("offset", F.col("_owner").alias("owner"), F.expr("slice(_ids, int(start + 1), int(length))").alias("ids")).alias("piece"))
     return (pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list("piece")).alias("own"))
             .select("sequence_id", F.flatten("own.ids").alias("ids"), F.col("own.owner").alias("documents")))

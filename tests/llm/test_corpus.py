@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airshed.llm import bpe, jaccard_join, languages, licences, packing, passages, quality, threshold_search, toxicity, tree_search
 from airshed.llm.tables import class_sample
 
@@ -207,6 +208,17 @@ def test_toxic_wording_of_a_rare_language_is_learned(spark):
     assert all(scores[i] >= 0.3 for i in range(2800, 3200) if rare[i]) and np.mean([scores[i] < 0.3 for i in range(2800, 3200, 2)]) > 0.95
 
 
+def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark):
+    own = {k: " ".join(words(60, 70 + k)) for k in range(5)}
+    rows = [(None, own[0]), (None, own[1]), (5, own[2]), (5, own[2]), (6, own[3]), (6, own[4]), (7, own[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    single = corpus_pipeline.without_repeats(spark, corpus_pipeline.one_of_each_group(spark, docs, ""), "")
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted([(0, own[0]), (0, own[1]), (5, own[2]), (6, own[3]), (6, own[4])])
+    sequences = corpus_pipeline.packed(spark, docs, "").collect()
+    placed = packing.pack_documents(docs.withColumn("doc_id", F.monotonically_increasing_id()), TOKENIZER).agg(F.sum("length")).first()[0]
+    assert sum(len(r.ids) for r in sequences) == placed and sorted(i or 0 for r in sequences for i in r.documents) == [0, 0, 5, 5, 6, 6, 7]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
