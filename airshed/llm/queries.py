@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import bpe, jaccard_join, languages, licences, packing, passages, quality, threshold_search, toxicity, tree_search
+from airshed.llm import bpe, clusters, divergence, jaccard_join, languages, licences, mixing, packing, passages, quality, threshold_search, toxicity, tree_search
 from airshed.llm.tables import fold
 
 #: A text counts as toxic, or as of quality, from this score on.
@@ -77,3 +77,20 @@ def near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state."""
     return licences.stated_licences(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors with 64 components, and how tight they are."""
+    found = clusters.centroid_clusters(_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of each source differs from the others of its language."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    return mixing.words_taken(mixing.mixed_sources(_table(spark, tables_dir, "documents")))
