@@ -37,13 +37,13 @@ _LETTERS = np.array([b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 e
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sample text's trigram numbers and their shares."""
+    """Each sample text's trigram numbers, as 16-bit numbers, and their shares, as 32-bit ones."""
     for batch in batches:
         for row, data, at in text_slices(batch.column(1)):
             for i, (a, b) in enumerate(parts(at)):
                 own, counts = np.unique(grams(_LETTERS[data[a:b]], 3) if b - a > 2 else np.zeros(0, np.uint32), return_counts=True)
-                yield pa.record_batch([batch.column(0).slice(row + i, 1), pa.array([own.astype(np.int32).tolist()], pa.list_(pa.int32())),
-                                       pa.array([(counts / max(1, counts.sum())).tolist()], pa.list_(pa.float64()))], ["lang", "grams", "shares"])
+                yield pa.record_batch([batch.column(0).slice(row + i, 1), pa.array([own.astype(np.uint16).tobytes()]),
+                                       pa.array([(counts / max(1, counts.sum())).astype(np.float32).tobytes()])], ["lang", "grams", "shares"])
 
 
 class LanguageModel:
@@ -54,7 +54,7 @@ class LanguageModel:
         family = {code: _FAMILY.get(code, code) for code in self.languages}
         self.families = sorted(set(family.values()))
         self.members = {f: [x for x in self.languages if family[x] == f] for f in self.families}
-        scaled = [(i, v / max(1e-12, np.sqrt(v @ v))) for _, i, v in rows]
+        scaled = [(i, v / max(np.float32(1e-12), np.sqrt(v @ v))) for _, i, v in rows]
         norm = np.mean([np.sqrt(v @ v) for _, _, v in rows if len(v)] or [1.0])
         self.models: dict[tuple[str, str], tuple[np.ndarray, float]] = {}
         groups = [(self.families, [family[r[0]] for r in rows])] + [(m, [r[0] for r in rows]) for m in self.members.values()]
@@ -115,8 +115,8 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, sample: int = 1000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from about ``sample`` texts of each language (all, where there are fewer)."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text rlike '\\\\p{L}'")
-    found = class_sample(rows, "lang", sample).select("lang", "text").mapInArrow(_profiles, "lang string, grams array<int>, shares array<double>").collect()
-    return LanguageModel([(r.lang, np.array(r.grams, np.int64), np.array(r.shares)) for r in found])
+    found = class_sample(rows, "lang", sample).select("lang", "text").mapInArrow(_profiles, "lang string, grams binary, shares binary").collect()
+    return LanguageModel([(r.lang, np.frombuffer(r.grams, np.uint16), np.frombuffer(r.shares, np.float32)) for r in found])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

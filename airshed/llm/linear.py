@@ -20,14 +20,14 @@ def grams(data: np.ndarray, width: int) -> np.ndarray:
 def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cost: float = 1.0, passes: int = 30) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear support vector machine, by dual coordinate descent.
 
-    ``rows`` holds (feature numbers, values) of each example and ``labels`` its sign.
+    ``rows`` holds (feature numbers, values) of each example and ``labels`` its sign.  They are
+    used as they are, so 16-bit numbers and 32-bit values keep large samples small.
     Classes weigh the same in total.  Every step solves one example's dual variable
     exactly while the others stay (Hsieh et al., 2008); it ends when no step moves one
     noticeably.
     """
-    weights, alpha, order = np.zeros(FEATURES + 1), np.zeros(len(rows)), np.random.default_rng(0)
-    rows = [(np.append(i, FEATURES), np.append(v, 1.0)) for i, v in rows]
-    norms = np.array([v @ v for _, v in rows])
+    weights, bias, alpha, order = np.zeros(FEATURES), 0.0, np.zeros(len(rows)), np.random.default_rng(0)
+    norms = np.array([1 + float(v @ v) for _, v in rows])
     shares = {s: max(1, int((labels == s).sum())) for s in (-1, 1)}
     most = np.array([cost * len(rows) / (2 * shares[int(s)]) for s in labels])
     for _ in range(passes):
@@ -35,14 +35,15 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cos
         for k in order.permutation(len(rows)).tolist():
             i, v = rows[k]
             s = labels[k]
-            new = min(max(alpha[k] - (s * (weights[i] @ v) - 1) / norms[k], 0.0), most[k])
+            new = min(max(alpha[k] - (s * (weights[i] @ v + bias) - 1) / norms[k], 0.0), most[k])
             if (step := new - alpha[k]):
                 weights[i] += step * s * v
+                bias += step * s
                 alpha[k] = new
                 moved = max(moved, abs(step) * norms[k])
         if moved < 0.01:
             break
-    return weights[:-1], float(weights[-1])
+    return weights, float(bias)
 
 
 def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -41,17 +41,17 @@ class QualityModel:
         self.ratio = self.weights = None
         if len(set(labels.tolist())) < 2:
             return
-        counts = np.ones((2, FEATURES))
-        for label, own, _ in rows:
-            counts[label, own] += 1
-        counts /= counts.sum(axis=1, keepdims=True)
-        self.ratio = np.log(counts[1] / counts[0])
-        self.squares = self.ratio ** 2
         fit = [k for k in range(len(rows)) if k % 5]
         rest = [k for k in range(len(rows)) if not k % 5]
         if len(set(labels[fit].tolist())) < 2 or len(set(labels[rest].tolist())) < 2:
             fit = rest = range(len(rows))
-        scaled = [(rows[k][1], self.ratio[rows[k][1]] / self._norm(rows[k][1])) for k in fit]
+        counts = np.ones((2, FEATURES))
+        for k in fit:
+            counts[labels[k], rows[k][1]] += 1
+        counts /= counts.sum(axis=1, keepdims=True)
+        self.ratio = np.log(counts[1] / counts[0])
+        self.squares = self.ratio ** 2
+        scaled = [(rows[k][1], (self.ratio[rows[k][1]] / self._norm(rows[k][1])).astype(np.float32)) for k in fit]
         weights, self.bias = fit_hinge(scaled, np.where(labels[fit] == 1, 1, -1))
         self.weights = weights * self.ratio
         self.scale = fit_logistic(np.array([[self.margin(rows[k][1])] for k in rest]), labels[rest], stands_for[rest])
@@ -88,7 +88,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, label_co
              .select("label", "text", "weight").mapInArrow(features, "label int, grams binary, weight double").collect())
     rows = sorted((bytes(r.grams), r.label, r.weight) for r in found)
     order = np.random.default_rng(0).permutation(len(rows)).tolist()
-    return QualityModel([(rows[k][1], np.frombuffer(rows[k][0], "<u2").astype(np.int64), rows[k][2]) for k in order])
+    return QualityModel([(rows[k][1], np.frombuffer(rows[k][0], "<u2"), rows[k][2]) for k in order])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
