@@ -137,7 +137,7 @@ def hourly_profile(keys: DataFrame) -> DataFrame:
 SEARCH_SECONDS = 3600
 
 
-def _microseconds(timestamp: str) -> Column:
+def microseconds(timestamp: str) -> Column:
     """Microseconds since 1970 of a timestamp without time zone."""
     seconds = F.unix_date(F.to_date(timestamp)) * F.lit(86_400).cast("bigint") + F.hour(timestamp) * 3600 + F.minute(timestamp) * 60
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), timestamp) * 1_000_000).cast("bigint")
@@ -156,10 +156,10 @@ def nearest_weather_daily(pollution: DataFrame, weather: DataFrame, tolerance: i
     """
     near, stretch = tolerance * 1_000_000, max(tolerance, SEARCH_SECONDS) * 1_000_000
     pm = (pollution.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in PM_MEASURES])
-          .withColumn("_at", _microseconds("timestamp"))
+          .withColumn("_at", microseconds("timestamp"))
           .withColumn("_stretch", F.floor(F.col("_at") / stretch)))
     wx = (weather.groupBy("location", "timestamp").agg(*[F.avg(m).alias(m) for m in WX_MEASURES])
-          .withColumn("_at", _microseconds("timestamp"))
+          .withColumn("_at", microseconds("timestamp"))
           .select("location", "_at", F.struct("_at", *WX_MEASURES).alias("_weather"),
                   F.explode(F.sequence(F.floor((F.col("_at") - near) / stretch), F.floor((F.col("_at") + near) / stretch))).alias("_stretch")))
     line = pm.unionByName(wx, allowMissingColumns=True)

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.expressions import is_finite, pearson
+from airshed.operators.groups import linked_groups, stored
 from airshed.operators.selection import period_rows
+from airshed.operators.statistics import PM10_DAILY_LIMIT
 
 #: Radius of the sphere on which distances are measured, in metres.
 EARTH_RADIUS = 6_371_000.0
@@ -27,7 +29,7 @@ def _placed(daily: DataFrame) -> DataFrame:
 
 
 def _near_pairs(stations: DataFrame, distance: float) -> DataFrame:
-    """Pairs of stations with different locations at most ``distance`` metres apart.
+    """Pairs of stations at most ``distance`` metres apart, each in both orders and with itself.
 
     Space is cut into cubes with edges of that length.  Stations that near lie in the
     same cube or in neighbouring ones, at any latitude, so each is compared with those
@@ -40,7 +42,7 @@ def _near_pairs(stations: DataFrame, distance: float) -> DataFrame:
     a = placed.select(*[F.col(c).alias(f"{c}_a") for c in ("location", "lat", "lon")], "x", "y", "z")
     b = (placed.select("*", F.inline(steps))
          .select(*[F.col(c).alias(f"{c}_b") for c in ("location", "lat", "lon")], *[(F.col(c) + F.col(f"d{c}")).alias(c) for c in "xyz"]))
-    return (a.join(b, ["x", "y", "z"]).where("location_a < location_b").drop("x", "y", "z")
+    return (a.join(b, ["x", "y", "z"]).drop("x", "y", "z")
             .withColumn("distance_m", metres_between("lat_a", "lon_a", "lat_b", "lon_b"))
             .where(F.col("distance_m") <= distance))
 
@@ -53,7 +55,7 @@ def station_pair_correlation(daily: DataFrame, distance: float = 1500.0) -> Data
     null correlation, as do pairs of which one side never changes.
     """
     days = _placed(daily).groupBy("location", "lat", "lon", "date").agg(F.avg("avg_PM2_5").alias("value"))
-    pairs = _near_pairs(days.select("location", "lat", "lon").distinct(), distance)
+    pairs = _near_pairs(days.select("location", "lat", "lon").distinct(), distance).where("location_a < location_b")
     sides = [days.select(*[F.col(c).alias(f"{c}_{side}") for c in ("location", "lat", "lon")], "date", F.col("value").alias(f"value_{side}"))
              for side in "ab"]
     keys = ["location_a", "lat_a", "lon_a", "location_b", "lat_b", "lon_b"]
@@ -90,3 +92,31 @@ def pollution_surface(daily: DataFrame, year: int, month: int, cell: float = 0.0
                  F.least(F.greatest(mean, F.min("value")), F.max("value")).alias("pm2_5"))
             .select("lat_cell", "lon_cell", ((F.col("lat_cell") + 0.5) * cell).alias("lat"), ((F.col("lon_cell") + 0.5) * cell).alias("lon"),
                     "points", "pm2_5"))
+
+
+def pollution_events(daily: DataFrame, limit: float = PM10_DAILY_LIMIT, radius: float = 2000.0, gap: int = 1, least: int = 3) -> DataFrame:
+    """City-wide pollution events: days of high PM10 at several stations near each other.
+
+    A station is a site at one position.  Its days above ``limit`` are neighbours of those
+    at most ``radius`` metres and ``gap`` days away.  One whose neighbours, itself included, belong to ``least`` sites or more is at
+    the core of an event, and cores that neighbour each other belong to the same event
+    (density clustering, DBSCAN).  One row per event: its first core (by date, site and position), its last
+    date, distinct sites, core days, and their mean and largest PM10.
+
+    Only stations near each other are compared, and only on their high days.
+    """
+    station, near = ["location", "lat", "lon"], ["location_b", "lat_b", "lon_b"]
+    days = stored(daily.where(is_finite("lat") & is_finite("lon") & is_finite("avg_PM10"))
+                  .groupBy(*station, "date").agg(F.avg("avg_PM10").alias("PM10")).where(F.col("PM10") > limit)
+                  .withColumn("id", F.struct("date", *station)), "high-days")
+    pairs = _near_pairs(days.select(*station).distinct(), radius).select(*[F.col(f"{c}_a").alias(c) for c in station], *near)
+    around = days.select("id", *station, F.explode(F.sequence(F.date_sub("date", gap), F.date_add("date", gap))).alias("date_b")).join(pairs, station)
+    other = days.select(F.col("id").alias("other"), F.col("date").alias("date_b"), *[F.col(c).alias(f"{c}_b") for c in station])
+    neighbours = stored(around.join(other, [*near, "date_b"]).select("id", "other"), "neighbouring-days")
+    cores = stored(neighbours.groupBy("id").agg(F.count_distinct("other.location").alias("sites")).where(F.col("sites") >= least).select("id"), "core-days")
+    links = neighbours.where("id <= other").join(cores, "id", "left_semi").join(cores.withColumnRenamed("id", "other"), "other", "left_semi")
+    events = linked_groups(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    return (days.select("id", "PM10").join(events, "id").groupBy("group")
+            .agg(F.max("id.date").alias("last_date"), F.count_distinct("id.location").alias("locations"), F.count(F.lit(1)).alias("station_days"),
+                 F.avg("PM10").alias("mean_PM10"), F.max("PM10").alias("peak_PM10"))
+            .select(F.col("group.date").alias("first_date"), *[F.col(f"group.{c}").alias(c) for c in station], "last_date", "locations", "station_days", "mean_PM10", "peak_PM10"))

@@ -260,3 +260,23 @@ def pollution_episodes(daily: DataFrame, limit: float = PM10_DAILY_LIMIT) -> Dat
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days"),
                  F.avg("pm10").alias("mean_PM10"), F.max("pm10").alias("peak_PM10"))
             .drop("_run"))
+
+
+def subtotal_report(daily: DataFrame) -> DataFrame:
+    """PM10 and PM2.5 per station and month, with subtotals per month and year and a grand total.
+
+    ``level`` tells them apart: 'station', 'month', 'year' or 'total'; columns that a level
+    doesn't use are null.  A station-day, its positions and repeated rows averaged first,
+    weighs one on every level.  ``stations`` counts distinct stations, so it doesn't add up.  An empty table gives no rows.
+
+    Days are summed up per station and month first; the subtotals then add those few rows.
+    """
+    days = daily.where(is_finite("avg_PM10") & is_finite("avg_PM2_5")).groupBy("location", "date").agg(F.avg("avg_PM10").alias("PM10"), F.avg("avg_PM2_5").alias("PM2_5"))
+    monthly = (days.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "location")
+               .agg(F.count(F.lit(1)).alias("days"), F.sum("PM10").alias("PM10"), F.sum("PM2_5").alias("PM2_5")))
+    depth = F.grouping_id()
+    level = F.when(depth == 0, "station").when(depth == 1, "month").when(depth == 3, "year").otherwise("total")
+    return (monthly.withColumn("site", F.col("location")).rollup("year", "month", "location")
+            .agg(level.alias("level"), F.count_distinct("site").alias("stations"), F.sum("days").alias("station_days"), *[(F.sum(m) / F.sum("days")).alias(f"mean_{m}") for m in ("PM10", "PM2_5")])
+            .where(F.col("station_days") > 0)
+            .select("level", "year", "month", "location", "stations", "station_days", "mean_PM10", "mean_PM2_5"))

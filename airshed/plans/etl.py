@@ -114,28 +114,29 @@ def publish_raw_files(spark: SparkSession, files: DataFrame, raw_dir: str, targe
 
     Checks that both feeds have files with data, runs the ETL and publishes the daily
     table under ``target``, replacing what was there.  Returns the files with data per feed
-    and the number of daily rows.  Everything is computed before ``target`` is touched.
+    and the number of daily rows.  If anything fails, the earlier table at ``target`` stays as it was.
     """
     listing = files.select("path", F.substring_index("path", "/", -1).alias("file_name"), F.octet_length("content").cast("long").alias("bytes"))
     counts = require_files(feed_file_counts(listing, raw_dir), raw_dir)
-    pm, wx = (feed_lines_of_texts(files, raw_dir, feed) for feed in (POLLUTION, WEATHER))
-    daily = run_daily_etl(spark, pm, wx, new_table_path(spark, "daily"))
-    return counts, publish_daily(spark, daily, target)
+    return counts, publish_daily(spark, daily_of_texts(files, raw_dir), target)
+
+
+def daily_of_texts(files: DataFrame, raw_dir: str) -> DataFrame:
+    """The daily table of a folder of raw CSV files given as a table (``path``, ``content``), not written."""
+    return daily_table(*(feed_lines_of_texts(files, raw_dir, feed) for feed in (POLLUTION, WEATHER)))
 
 
 def acquire_process_publish(spark: SparkSession, listing: DataFrame, raw_dir: str,
                             pm_lines: DataFrame, wx_lines: DataFrame,
-                            processed: str, target: str) -> tuple[DataFrame, DataFrame]:
+                            processed: str, target: str) -> tuple[dict[str, int], int]:
     """Check the raw folder, count feed files, run the ETL and publish the result.
 
     Raises ``FileNotFoundError`` unless the listing holds a file with data of
-    each feed.  Returns ``(file_counts, published)`` where ``published`` is
-    the table read back from ``target``.  Publishing replaces what an earlier
-    publish left under ``target``.
+    each feed.  Returns the files with data per feed and the number of daily
+    rows published.  Publishing replaces what an earlier publish left under
+    ``target``, unless the run fails.
     """
-    counts = feed_file_counts(listing, raw_dir)
-    require_files(counts, raw_dir)
+    counts = require_files(feed_file_counts(listing, raw_dir), raw_dir)
     pm, wx = selected_feeds(pm_lines, wx_lines, raw_dir)
     daily = run_daily_etl(spark, pm, wx, processed)
-    publish_daily(spark, daily, target)
-    return counts, read_daily(spark, target)
+    return counts, publish_daily(spark, daily, target)

@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import correlation, findings as findings_ops, forecasting, quality, selection, space, statistics
+from airshed.operators import correlation, findings as findings_ops, forecasting, gaps, levels, quality, readings, selection, space, statistics
 from airshed.operators.cleaning import clean_feed
 from airshed.operators.pairing import hourly_profile as hourly_of, join_coverage as coverage_of
 from airshed.operators.pairing import joined_readings as pairs_of, key_sums, nearest_weather_daily as nearest_weather
-from airshed.plans import etl, maintenance
+from airshed.operators.groups import stored
+from airshed.plans import etl, history, maintenance
 from airshed.plans.workspace import new_table_path
 from airshed.schemas import POLLUTION, WEATHER
 from airshed.sources import files as file_ops
@@ -127,18 +128,26 @@ def etl_run_report(spark, tables_dir, raw_dir=ARCHIVE_DIR):
 
 
 def acquire_process_publish(spark, tables_dir, target=None, raw_dir=ARCHIVE_DIR):
-    """Check the raw folder, count feed files, run the ETL, publish, read back."""
-    _, published = etl.acquire_process_publish(
+    """Check the raw folder, count feed files, run the ETL, publish, read back.
+
+    Prints the files with data per feed and the daily rows published.
+    """
+    target = target or new_table_path(spark, "published")
+    files, rows = etl.acquire_process_publish(
         spark, raw_listing(spark, tables_dir), raw_dir, pm_lines(spark, tables_dir),
-        weather_lines(spark, tables_dir), new_table_path(spark, "processed"),
-        target or new_table_path(spark, "published"))
-    return published
+        weather_lines(spark, tables_dir), new_table_path(spark, "processed"), target)
+    _report(raw_dir, files, rows)
+    return read_daily(spark, target)
+
+
+def _report(raw_dir: str, files: dict[str, int], rows: int) -> None:
+    print(f"{raw_dir}: " + ", ".join(f"{n} {feed} files" for feed, n in files.items()) + f"; {rows} daily rows published")
 
 
 def publish_daily(spark, tables_dir, target=None):
-    """Copy the stored daily table to ``target`` with the year/month layout."""
+    """Copy the stored daily table to ``target`` with the year/month layout; prints the rows written."""
     path = target or new_table_path(spark, "published")
-    publish(spark, daily_store(spark, tables_dir), path)
+    print(f"{publish(spark, daily_store(spark, tables_dir), path)} daily rows published")
     return read_daily(spark, path)
 
 
@@ -471,5 +480,69 @@ def raw_folder_to_published(spark: SparkSession, tables_dir: str, raw_dir: str =
     """
     target = target or new_table_path(spark, "published")
     files, rows = etl.publish_raw_files(spark, spark.read.parquet(f"{tables_dir}/raw_csv_files.parquet"), raw_dir, target)
-    print(f"{raw_dir}: " + ", ".join(f"{n} {feed} files" for feed, n in files.items()) + f"; {rows} daily rows published")
+    _report(raw_dir, files, rows)
     return read_daily(spark, target)
+
+
+# ------------------------------------------------------------ whole history
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _table(spark, tables_dir, "raw_csv_files")
+    return history.full_history(daily_store(spark, tables_dir), daily_means(spark, tables_dir), etl.daily_of_texts(files, LATER_DIR))
+
+
+def full_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Earlier published days, both raw feeds and the later download in one published daily table.
+
+    Prints the rows taken from each source.
+    """
+    target, whole = target or new_table_path(spark, "history"), _history(spark, tables_dir)
+    rows = history.publish_history(spark, whole, target)
+    print("; ".join(f"{n} daily rows from the {name}" for name, n in rows.items()))
+    return history.read_history(spark, target, whole)
+
+
+def long_term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether PM2.5 has risen or fallen over the years at each station, over the whole history."""
+    return levels.long_term_trend(_history(spark, tables_dir))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str, strictness: float = 4.0) -> DataFrame:
+    """Dates from which a station reads higher or lower against the rest of the city."""
+    return levels.level_shifts(daily_store(spark, tables_dir), strictness)
+
+
+def filled_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PM2.5 of every station and date, estimated where there is no data; prints how far estimates are off."""
+    found = stored(gaps.filled_station_days(daily_store(spark, tables_dir)), "filled-days")
+    own, plain = found.agg(*[F.avg(F.abs(F.col("actual") - F.col(c))) for c in ("estimate", "others")]).first()
+    if own is not None:
+        print(f"mean absolute error of the estimates: {own:.2f} µg/m³; {plain:.2f} when taking the other stations' mean")
+    return found.drop("others")
+
+
+def pollution_events(spark: SparkSession, tables_dir: str, limit: float = statistics.PM10_DAILY_LIMIT, radius: float = 2000.0) -> DataFrame:
+    """City-wide events: high PM10 at several nearby stations on the same or following days."""
+    return space.pollution_events(daily_store(spark, tables_dir), limit, radius)
+
+
+def subtotal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PM10 and PM2.5 per station and month, with subtotals per month and year and a grand total."""
+    return statistics.subtotal_report(daily_store(spark, tables_dir))
+
+
+# ----------------------------------------------------------- single sensors
+
+def _sensor_readings(spark: SparkSession, tables_dir: str, raw_dir: str) -> DataFrame:
+    pm, _ = _selected(spark, tables_dir, raw_dir)
+    return clean_feed(pm, POLLUTION, extra=("sensor_id",))
+
+
+def outlier_readings(spark: SparkSession, tables_dir: str, hours: float = 12, factor: float = 8, raw_dir: str = ARCHIVE_DIR) -> DataFrame:
+    """Particulate values far from what the same sensor reports around that time."""
+    return readings.outlier_readings(_sensor_readings(spark, tables_dir, raw_dir), hours, factor)
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str, limit_hours: float = 24) -> DataFrame:
+    """When each sensor fell silent, for how long, and whether its whole site did."""
+    return readings.sensor_outages(pm_lines(spark, tables_dir), weather_lines(spark, tables_dir), limit_hours)

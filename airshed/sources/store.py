@@ -8,7 +8,9 @@ distribute rows by partition first so each month lands in few files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from airshed.schemas import DAILY_COLUMNS, DAILY_SCHEMA
 
@@ -46,25 +48,40 @@ def write_daily(daily: DataFrame, path: str, replace: str = "table") -> None:
     if replace not in ("table", "partitions"):
         raise ValueError("replace must be 'table' or 'partitions'")
     mode = "static" if replace == "table" else "dynamic"
-    (
-        daily.select(*DAILY_COLUMNS)
-        .hint("rebalance", "year", "month")
-        .sortWithinPartitions("year", "month", "location", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    _partitioned(daily.select(*DAILY_COLUMNS)).mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+
+
+def _partitioned(daily: DataFrame) -> DataFrameWriter:
+    return daily.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "location", "date").write.partitionBy("year", "month")
 
 
 def publish_daily(spark: SparkSession, daily: DataFrame, target: str) -> int:
-    """Publish ``daily`` under ``target`` with the year/month layout.
+    """Publish ``daily`` under ``target``, partitioned by year and month, in place of what is there.
+
+    The whole table is first written to a new folder beside ``target`` and then takes its
+    name, so a run that fails at any point leaves the earlier table readable and whole.  That
+    table moves to ``<target>.before-<number>`` and stays there, as this library never
+    deletes what it was given; remove it once it is no longer needed.  Publishing the same
+    table twice gives the same rows.  Columns beyond those of the daily table are kept.
 
-    Whatever an earlier publish left under ``target`` is replaced, so
-    publishing the same table twice gives the same rows, never doubled.
-    Returns the number of rows now under ``target`` (a Parquet footer count).
-    Any failure propagates as an exception; nothing reports success without
-    the write having committed.
+    Returns the number of rows now under ``target``.  Any failure propagates.  Object
+    stores move a folder file by file: there, readers may see part of the table during the swap.
     """
-    write_daily(daily, target, replace="table")
-    return read_daily(spark, target).count()
+    jvm, number, plain = spark._jvm, uuid.uuid4().hex, target.rstrip("/")
+    new, old, place = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{plain}.new-{number}", f"{plain}.before-{number}", plain))
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        _partitioned(daily).parquet(new.toString())
+        rows = spark.read.schema(daily.schema).parquet(new.toString()).count()
+        fs.mkdirs(place.getParent())
+        earlier = fs.exists(place)
+        if earlier and not fs.rename(place, old):
+            raise OSError(f"could not move the earlier table away from {target}")
+        if not fs.rename(new, place):
+            if earlier:
+                fs.rename(old, place)
+            raise OSError(f"could not move the new table to {target}")
+    except BaseException:
+        fs.delete(new, True)  # written by this very run
+        raise
+    return rows
