@@ -1,4 +1,4 @@
-"""What single sensors report: outlying values, and times of silence."""
+"""What single sensors report: outlying values, times of silence, and series that follow each other."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.expressions import is_finite
+from airshed.operators.groups import stored
 from airshed.operators.pairing import microseconds
 
 #: A task looks at a sensor for this many times the width of a value's surroundings.
@@ -119,3 +120,69 @@ def sensor_outages(pollution: DataFrame, weather: DataFrame, limit_hours: float
                            OR (following.span = {span.format("next")} AND exists(following.earliest, x -> x.who <> struct(feed, sensor_id) AND x.first < next))))""")
     return (gaps.join(sites, ["location", "span"])
             .select("feed", "sensor_id", "last_ts", "next_ts", F.expr("silent div 1000000").alias("seconds"), "location", (~others).alias("site_silent")))
+
+
+#: Sensors that a task compares with as many others, and how many of them at once.
+BLOCK, STRIP = 2048, 256
+
+
+def _best_matches(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each series of ``left``: its best match in ``right``, their common days and correlation (-inf if none compares).
+
+    A side is (ids, values, known), ascending by id; ``values`` has a row per series and a column per day, 0 where not ``known``.
+    """
+    (ids, x, m), (other, y, k) = left, right
+    n, sx, sy = m @ k.T, x @ k.T, m @ y.T
+    spread_x, spread_y = n * ((x * x) @ k.T), n * (m @ (y * y).T)
+    vx, vy = spread_x - sx * sx, spread_y - sy * sy
+    # a series that never changes on the common days leaves nothing but rounding
+    valid = (n >= days) & (vx > 1e-12 * spread_x) & (vy > 1e-12 * spread_y) & (ids[:, None] != other[None, :])
+    r = np.where(valid, (n * (x @ y.T) - sx * sy) / np.sqrt(np.where(valid, vx * vy, 1)), -np.inf)
+    best = r.argmax(axis=1)
+    each = np.arange(len(ids))
+    return best, n[each, best], r[each, best]
+
+
+def closest_sensors(readings: DataFrame, days: int = 60) -> DataFrame:
+    """For each particulate sensor, the one whose daily PM2.5 follows it most closely, anywhere in the network.
+
+    (sensor_id, other_sensor_id, common_days, correlation); a correlation near 1 exposes a device registered twice.  Two
+    sensors are compared if both have values on at least ``days`` common dates and neither is constant over these; ties go to the smaller id.  A sensor
+    that compares with none has nulls.
+
+    Every two sensors are compared, so the choice is exact, but as matrix products of
+    whole blocks of series; only each sensor's best match of a block leaves its task.  A series is bounded by the calendar.
+    """
+    series = stored(readings.where(is_finite("PM2_5")).groupBy("sensor_id", F.unix_date("date").alias("day")).agg(F.avg("PM2_5").alias("value"))
+                    .groupBy("sensor_id").agg(F.collect_list("day").alias("days"), F.collect_list("value").alias("values")), "sensor-series")
+    first, last, n = series.agg(F.min(F.array_min("days")), F.max(F.array_max("days")), F.count(F.lit(1))).first()
+    blocks = max(1, -(-n // BLOCK))
+    own = F.pmod(F.xxhash64("sensor_id"), F.lit(blocks))
+    dealt = (series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+             .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}))
+
+    def side(part: pa.Table) -> tuple[np.ndarray, ...]:
+        part = part.sort_by("sensor_id")
+        x, known = np.zeros((len(part), last - first + 1)), np.zeros((len(part), last - first + 1))
+        for row, at, values in zip(range(len(part)), part.column("days"), part.column("values")):
+            at, values = at.values.to_numpy() - first, values.values.to_numpy()
+            x[row, at], known[row, at] = values - values.mean(), 1
+        return part.column("sensor_id").to_numpy(), x, known
+
+    def compare(part: pa.Table) -> pa.Table:
+        a, b, which = part.column("a")[0].as_py(), part.column("b")[0].as_py(), part.column("own").to_numpy()
+        sides = [side(part.filter(pa.array(which == k))) for k in (a, b)]
+        rows = []
+        for left, right in [(0, 1), (1, 0)][: 1 + (a != b)]:
+            left, right = sides[left], sides[right]
+            for at in range(0, len(left[0]) if len(right[0]) else 0, STRIP):
+                strip = tuple(v[at: at + STRIP] for v in left)
+                best, common, r = _best_matches(strip, right, days)
+                found = np.isfinite(r)
+                rows.append((strip[0][found], right[0][best[found]], common[found].astype(np.int64), r[found]))
+        columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
+        return pa.table([pa.array(c) for c in columns], ["sensor_id", "other_sensor_id", "common_days", "correlation"])
+
+    matches = dealt.groupBy("a", "b").applyInArrow(compare, "sensor_id long, other_sensor_id long, common_days long, correlation double")
+    best = matches.groupBy("sensor_id").agg(F.max_by(F.struct("other_sensor_id", "common_days", "correlation"), F.struct("correlation", -F.col("other_sensor_id"))).alias("best"))
+    return series.select("sensor_id").join(best, "sensor_id", "left").select("sensor_id", "best.*")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import correlation, findings as findings_ops, forecasting, gaps, levels, quality, readings, selection, space, statistics
+from airshed.operators import correlation, findings as findings_ops, forecasting, gaps, levels, quality, readings, selection, space, statistics, summaries as summaries_of
 from airshed.operators.cleaning import clean_feed
 from airshed.operators.pairing import hourly_profile as hourly_of, join_coverage as coverage_of
 from airshed.operators.pairing import joined_readings as pairs_of, key_sums, nearest_weather_daily as nearest_weather
@@ -546,3 +546,15 @@ def outlier_readings(spark: SparkSession, tables_dir: str, hours: float = 12, fa
 def sensor_outages(spark: SparkSession, tables_dir: str, limit_hours: float = 24) -> DataFrame:
     """When each sensor fell silent, for how long, and whether its whole site did."""
     return readings.sensor_outages(pm_lines(spark, tables_dir), weather_lines(spark, tables_dir), limit_hours)
+
+
+def closest_sensor(spark: SparkSession, tables_dir: str, days: int = 60, raw_dir: str = ARCHIVE_DIR) -> DataFrame:
+    """For each particulate sensor, the one whose daily PM2.5 follows it most closely."""
+    return readings.closest_sensors(_sensor_readings(spark, tables_dir, raw_dir), days)
+
+
+def span_percentiles(spark: SparkSession, tables_dir: str, summaries: str | None = None, raw_dir: str = ARCHIVE_DIR) -> DataFrame:
+    """Percentiles of the particulate readings for any span of months, from summaries stored under ``summaries``."""
+    path = summaries or new_table_path(spark, "month-summaries")
+    summaries_of.write_summaries(clean_pollution(spark, tables_dir, raw_dir), path)
+    return summaries_of.span_percentiles(summaries_of.read_summaries(spark, path))

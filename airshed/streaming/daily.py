@@ -1,24 +1,22 @@
 """The daily ETL as a stream: keep the daily table current while raw files land.
 
 Each micro-batch of new lines (both feeds, any arrival order) is reduced to
-per-reading-key sums (:func:`airshed.operators.pairing.key_sums`) and written
-as the batch's *delta* under ``state_dir/deltas/batch=<id>``, partitioned by
-year and month.  For every month the batch touches, the latest earlier
-*snapshot* of that month (the merged key sums of all batches so far) is
-merged with the delta and written as the month's new snapshot under
-``state_dir/snapshots/batch=<id>``; the month's daily rows are recomputed
-from it and replaced in the daily table (dynamic partition overwrite).  So
+per-reading-key sums (:func:`airshed.operators.pairing.key_sums`), which are added
+to one table of sums, partitioned by year, month and batch.  The daily rows of the
+months that the batch touches are then aggregated anew from that table and replaced in
+the daily table.  So
 
 * a particulate line and its weather twin pair even when they arrive in
   different files or batches, and late lines rejoin their month;
-* a batch reads one snapshot and one delta per touched month, however many
-  batches came before;
-* replaying a batch after a failure rewrites the same delta, snapshot and
-  months from the same inputs, so no file is lost or counted twice.
+* replaying a batch after a failure replaces its own sums and the same months,
+  so no file is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,49 +42,24 @@ def _tagged(pm_lines: DataFrame, wx_lines: DataFrame) -> DataFrame:
     return pm.unionByName(wx)
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str, year: int, month: int, before: int) -> str | None:
-    """Folder of the newest snapshot of one month by a batch before ``before``.
-
-    A batch only starts once the one before it has finished, so earlier ones are complete.
-    """
-    jvm = spark._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/snapshots/batch=*/year={year}/month={month}")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.globStatus(pattern) or []:
-        batch_dir = status.getPath().getParent().getParent()
-        batch = int(batch_dir.getName().split("=", 1)[1])
-        if batch < before and (best is None or batch > best[0]):
-            best = (batch, status.getPath().toString())
-    return best[1] if best else None
-
-
-def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, output: str) -> None:
-    keys = key_sums(batch.where("is_pm"), batch.where("NOT is_pm"))
-    keys = keys.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    delta_dir = f"{state_dir}/deltas/batch={batch_id}"
-    keys.write.mode("overwrite").partitionBy("year", "month").parquet(delta_dir)
-    delta = spark.read.parquet(delta_dir)
-    # The months a batch touches are bounded by the calendar, so they are
-    # listed on the driver to locate each month's previous snapshot.
-    months = [(r["year"], r["month"]) for r in delta.select("year", "month").distinct().collect()]
-    if not months:
-        return
-    previous = [p for p in (_latest_snapshot(spark, state_dir, y, m, batch_id) for y, m in months) if p]
-    parts = delta.select(*READING_KEYS, *_SUM_COLUMNS)
-    if previous:
-        snaps = spark.read.option("basePath", f"{state_dir}/snapshots").parquet(*previous)
-        parts = parts.unionByName(snaps.select(*READING_KEYS, *_SUM_COLUMNS))
-    merged = (parts.groupBy(*READING_KEYS).agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS])
-              .withColumn("year", F.year("date")).withColumn("month", F.month("date")))
-    snapshot_dir = f"{state_dir}/snapshots/batch={batch_id}"
-    merged.write.mode("overwrite").partitionBy("year", "month").parquet(snapshot_dir)
-    write_daily(daily_from_key_sums(spark.read.parquet(snapshot_dir)), output, replace="partitions")
+def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sums_dir: str, output: str) -> None:
+    keys = key_sums(batch.where("is_pm"), batch.where("NOT is_pm")).withColumns({"year": F.year("date"), "month": F.month("date"), "batch": F.lit(batch_id)})
+    keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "batch").parquet(sums_dir)
+    sums = spark.read.schema(keys.schema).parquet(sums_dir)
+    # the months a batch touches are bounded by the calendar
+    months = [(r["year"], r["month"]) for r in sums.where(F.col("batch") == batch_id).select("year", "month").distinct().collect()]
+    if months:
+        touched = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
+        whole = sums.where(touched).groupBy(*READING_KEYS).agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS])
+        write_daily(daily_from_key_sums(whole), output, replace="partitions")
 
 
 def run_daily_stream(pm_lines: DataFrame, wx_lines: DataFrame, output: str, state_dir: str,
                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming daily ETL over two streams of selected feed lines."""
+    """Start the streaming daily ETL over two streams of selected feed lines.
+
+    ``state_dir`` holds the table of sums that the daily table is worked out from.
+    """
     spark = pm_lines.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
