@@ -4,7 +4,9 @@ Every document gives seeds: runs of ``seed_words`` words that are the least of s
 window of ``window`` runs, so that two texts sharing ``seed_words + window - 1``
 words in a row share a seed.  Each occurrence of a seed is matched with its first one
 (smallest document id), never with all others, so a passage in a million documents
-makes a million matches.  The matches of two documents are chained in order, with a
+makes a million matches.  Where a document shares seed after seed but no passage with those first
+holders, as when each part of it was quoted by another one, its seeds are matched again, with the
+holder before it.  The matches of two documents are chained in order, with a
 cost for the gaps, through a Fenwick tree.  Along each chain the words of both texts are
 aligned, over changed, added and missing words; where they stop agreeing the passage
 ends, and a later match of the chain begins another one.  What a document repeats from
@@ -17,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import stored
@@ -30,6 +32,8 @@ MOST_CHANGED, AGREEING = 8, 4
 MARGIN = 96
 #: Shorter parts don't count, as common phrases agree by chance.
 LEAST_PART = 16
+#: Documents in which the one before a document is looked up; a seed with more holders has several such groups.
+HOLDERS = 1024
 PASSAGES = "id long, begin long, end long, other long, other_begin long, other_end long"
 
 
@@ -221,16 +225,47 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 6,
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     seeds = stored(_seeds(texts, seed_words, window), "passage-seeds")
-    first = seeds.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last").select("seed", "other")
+    # Spark splits a hot seed only in joins with a table that is read, not with an aggregate
+    first = stored(seeds.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last"), F.count(F.lit(1)).alias("holders"))
+                   .where("other < last").select("seed", "other", "holders"), "first-holders")
     shared = stored(seeds.join(first, "seed"), "shared-seeds")
     # one place for a seed that its first document holds several times
-    places = shared.where("id = other").groupBy("seed").agg(F.min("pos").alias("first_pos"))
-    matches = shared.where("id > other").join(places, "seed")
-    merged = _merged(_aligned(_chained(matches, seed_words), _coded(texts), seed_words), min_words)
+    places = stored(shared.where("id = other").groupBy("seed").agg(F.min("pos").alias("first_pos")), "first-places")
+    coded = _coded(texts)
+    parts = stored(_aligned(_chained(shared.where("id > other").join(places, "seed"), seed_words), coded, seed_words), "passage-parts")
+    again = _aligned(_chained(_earlier_holders(shared, _unexplained(shared, parts, min_words, seed_words + window)), seed_words), coded, seed_words)
+    merged = _merged(parts.union(again), min_words)
     return merged.select(F.col("id").alias(id_col), F.col("begin").alias("begin_word"), F.col("end").alias("end_word"), F.col("other").alias("source_id"),
                          F.col("other_begin").alias("source_begin_word"), F.col("other_end").alias("source_end_word"))
 
 
+def _unexplained(shared: DataFrame, parts: DataFrame, min_words: int, most_apart: int) -> DataFrame:
+    """(id, begin, end): stretches of ``min_words`` words or more full of shared seeds of which ``parts`` leave as many words out."""
+    own = Window.partitionBy("id").orderBy("pos")
+    runs = (shared.where("id > other").select("id", "pos").withColumn("new", (F.col("pos") - F.lag("pos", 1, -1_000_000).over(own) > most_apart).cast("int"))
+            .withColumn("run", F.sum("new").over(own)).groupBy("id", "run").agg(F.min("pos").alias("begin"), F.max("pos").alias("end")).where(F.col("end") - F.col("begin") >= min_words - most_apart))
+    # parts of a document may overlap, so each word counts by the part that reaches it first
+    reach = Window.partitionBy("id").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    known = parts.select("id", F.greatest("begin", F.coalesce(F.max("end").over(reach), F.lit(0))).alias("from"), F.col("end").alias("to")).where("from < to")
+    covered = F.greatest(F.lit(0), F.least("end", "to") - F.greatest("begin", "from"))
+    return (runs.join(known, "id", "left").groupBy("id", "begin", "end").agg(F.coalesce(F.sum(covered), F.lit(0)).alias("covered"))
+            .where(F.col("end") - F.col("begin") - F.col("covered") >= min_words - most_apart).select("id", "begin", "end"))
+
+
+def _earlier_holders(shared: DataFrame, stretches: DataFrame) -> DataFrame:
+    """(id, other, pos, first_pos): the seeds within ``stretches``, each with the last document before that holds it too.
+
+    The holders of a very common seed are dealt to groups, and the one before is looked up within a group.
+    """
+    wanted = stored(shared.join(stored(stretches, "unexplained-stretches"), "id").where("pos BETWEEN begin AND end").select("seed", "id", "pos"), "unexplained-seeds")
+    group = F.pmod(F.xxhash64("id"), F.ceil(F.col("holders") / HOLDERS))
+    holders = (shared.join(stored(wanted.select("seed").distinct(), "seeds-looked-up"), "seed", "left_semi")
+               .groupBy("seed", "id", group.alias("group")).agg(F.min("pos").alias("place")))
+    before = F.lag(F.struct("id", "place")).over(Window.partitionBy("seed", "group").orderBy("id"))
+    found = stored(holders.withColumn("before", before).where("before IS NOT NULL").select("seed", "id", F.col("before.id").alias("other"), F.col("before.place").alias("first_pos")), "holders-before")
+    return wanted.join(found, ["seed", "id"])
+
+
 def _merged(found: DataFrame, min_words: int) -> DataFrame:
     """Join touching passages of a document; keep the long ones with the source of their largest part."""
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

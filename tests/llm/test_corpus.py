@@ -87,6 +87,32 @@ def test_passages_with_changed_added_and_missing_words_are_found(spark):
     assert all(r.source_id == r.doc_id - 100 and abs(r.begin_word - 50) <= 1 for r in found) and len(found) >= 95
 
 
+def test_a_passage_quoted_piece_by_piece_before_is_found(spark):
+    shared = words(96, 50)
+    # earlier documents quote 14 words each; later ones hold the whole passage
+    rows = [(i, " ".join(words(40, 100 + i) + shared[at: at + 14] + words(40, 200 + i))) for i, at in enumerate(range(0, 96, 12))]
+    rows += [(50 + i, " ".join(words(30, 300 + i) + shared + words(30, 400 + i))) for i in range(3)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin_word, r.end_word) for r in found) == [(51, 30, 126), (52, 30, 126)] and all(50 <= r.source_id < r.doc_id for r in found)
+
+
+@pytest.mark.parametrize("holders", [1024, 2])
+def test_passages_equal_brute_force(spark, monkeypatch, holders):
+    monkeypatch.setattr(passages, "HOLDERS", holders)
+    r, made = random.Random(9), {}
+    blocks = [words(r.choice([45, 60, 90]), 600 + i) for i in range(12)]
+    for i in range(60):
+        made[i] = [w for k in range(3) for w in (*words(25, 1000 + 3 * i + k), *(r.choice(blocks) if r.random() < 0.5 else []))]
+    found = {}
+    for x in passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in made.items()], "doc_id long, text string")).collect():
+        found.setdefault(x.doc_id, set()).update(range(x.begin_word, x.end_word))
+    for i, text in made.items():
+        # every run of 40 words that an earlier document holds
+        earlier = {tuple(t[k: k + 40]) for j, t in made.items() if j < i for k in range(len(t) - 39)}
+        want = {k + d for k in range(len(text) - 39) if tuple(text[k: k + 40]) in earlier for d in range(40)}
+        assert want == found.get(i, set())
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from hashlib import sha256
 
