@@ -1,6 +1,7 @@
 """Packing tokenized documents into fixed-length training sequences with little padding.
 
-Texts longer than a sequence are cut into full sequences and a rest.  The rests are a
+Texts longer than a sequence are cut into full sequences and a rest; short texts are joined
+to bundles of up to a quarter sequence.  The rests and bundles are a
 cutting-stock problem: their lengths form a histogram of at most ``capacity / GRAIN``
 classes, however many documents there are.  A linear program over patterns (how many
 pieces of each class share a sequence) is solved by column generation, where a
@@ -101,10 +102,27 @@ def _best_fit(sizes: np.ndarray, left: np.ndarray, room: int) -> list[tuple[np.n
 
 
 def _pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document's ids, closed by ``end_id``, in pieces of at most ``capacity``; numbered within task and class."""
+    """Each document's ids, closed by ``end_id``, in pieces of at most ``capacity``; numbered within task and class.
+
+    Short pieces are first joined to bundles, which share a number and so a sequence.
+    """
+    # bundles of several sizes, so that small ones fill what large ones leave
+    short, limits = capacity // 32, [capacity // 4, capacity // 8, capacity // 16, capacity // 32]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity // GRAIN + 2, np.int64)
+        bundle, held, closed = [], 0, 0
+
+        def placed(pieces: list[tuple], length: int) -> list[tuple]:
+            kind = -(-length // GRAIN)
+            seen[kind] += 1
+            return [(*p, part, kind, int(seen[kind]) - 1) for p in pieces]
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.int64()])],
+                                   ["id", "start", "length", "ids_crc32", "doc_tokens", "part", "class", "nth"])
+
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             for row, found in encoded_slices(batch.column(1), path):
@@ -115,11 +133,20 @@ def _pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame
                         own, total = raw[a:b].tobytes() + end, b - a + 1
                         for start in range(0, total, capacity):
                             length = min(capacity, total - start)
-                            kind = -(-length // GRAIN)
-                            rows.append((doc_ids[row + text + i], start, length, crc32(own[4 * start: 4 * (start + length)]), total, part, kind, int(seen[kind])))
-                            seen[kind] += 1
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.int64()])],
-                                          ["id", "start", "length", "ids_crc32", "doc_tokens", "part", "class", "nth"])
+                            piece = (doc_ids[row + text + i], start, length, crc32(own[4 * start: 4 * (start + length)]), total)
+                            if length > short:
+                                rows += placed([piece], length)
+                                continue
+                            if held + length > limits[closed % 4]:
+                                if bundle:
+                                    rows += placed(bundle, held)
+                                bundle, held, closed = [], 0, closed + 1
+                            bundle.append(piece)
+                            held += length
+                    if rows:
+                        yield batch_of(rows)
+        if bundle:
+            yield batch_of(placed(bundle, held))
 
     return docs.mapInArrow(cut, PIECES)
 
@@ -151,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = stored(_pieces(texts, tokenizer, capacity, end_id), "pieces")
-    counts = pieces.groupBy("part", "class").agg(F.count("*").alias("n"))
+    counts = pieces.groupBy("part", "class").agg((F.max("nth") + 1).alias("n"))
     histogram = {r["class"]: r.n for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
     room = capacity // GRAIN
     single = sum(n for kind, n in histogram.items() if kind >= room)

@@ -141,6 +141,28 @@ def test_packed_sequences_hold_every_token_once(docs):
     assert {k: len(v) for k, v in sequences.items()} == ends
 
 
+def test_pieces_hold_the_ids_of_the_tokenizers_library(docs, texts):
+    from zlib import crc32
+
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(TOKENIZER)
+    ids = {i: [*own.encode(t or "", add_special_tokens=False).ids, 2] for i, t in texts}
+    covered = {i: [] for i in ids}
+    for r in packing.pack_documents(docs, TOKENIZER, capacity=512).collect():
+        part = ids[r.doc_id][r.start: r.start + r.length]
+        assert r.ids_crc32 == crc32(np.array(part, "<u4").tobytes()) and r.doc_tokens == len(ids[r.doc_id])
+        covered[r.doc_id] += range(r.start, r.start + r.length)
+    assert all(sorted(covered[i]) == list(range(len(x))) for i, x in ids.items())
+
+
+@pytest.mark.parametrize("count", [0, 8, 60])
+def test_short_texts_leave_little_padding(spark, count):
+    docs = spark.createDataFrame([(i, " ".join(["the"] * count)) for i in range(20_000)], "doc_id long, text string").repartition(4)
+    total, sequences = packing.pack_documents(docs, TOKENIZER).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert total >= 20_000 * (count + 1) and sequences * 4096 < total * 1.02 + 2 * 4096
+
+
 def test_vector_searches_equal_brute_force(spark):
     r = np.random.default_rng(0)
     x = np.round(r.normal(size=(400, 12)), 3)
