@@ -25,7 +25,7 @@ NONE = np.int64(2**62)
 #: Words of up to this many bytes merge side by side; longer ones alone.
 SIDE_BY_SIDE = 64
 WORDS_AT_ONCE = 1 << 14
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 PLACES_AT_ONCE = 1 << 19
 #: Marks that often end a piece and form a word of their own.
 ENDINGS = frozenset(".,;:!?")

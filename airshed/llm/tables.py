@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from airshed.plans.workspace import new_table_path
 
+#: Rows whose texts are looked at together.
+ROWS_AT_ONCE = 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps survive lost executors and repeat no work."""
@@ -85,6 +88,8 @@ def texts_where(docs: DataFrame, text_col: str, decide: Callable[[pa.Array], np.
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(decide(batch.column(at)), pa.bool_()))
+            for row in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(row, ROWS_AT_ONCE)
+                yield part.filter(pa.array(decide(part.column(at)), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
