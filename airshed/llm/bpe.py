@@ -286,6 +286,7 @@ def encoded_slices(texts: pa.Array, path: str) -> Iterator[tuple[int, Encoded]]:
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_BYTES, "right")))
         yield row, Encoded(own, texts.slice(row, to - row))
+        pa.default_memory_pool().release_unused()
         row = to
 
 

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,11 +70,10 @@ def _spare(size):
     return size // 20
 
 
-def _sketches(texts: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _sketches(texts: DataFrame, width: int, percent: int, rarity: Broadcast) -> DataFrame:
     """Per document: set size, a 128-bit fingerprint of the set, and its rarest elements, rarest first."""
     low = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
     shift = np.uint64(64 - BUCKET_BITS)
-    rarity = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << BUCKET_BITS) - 1).astype(np.uint32))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +175,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     numbers; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = stored(_sketches(texts, width, percent, _bucket_counts(texts, width)), "set-sketches")
+    rarity = texts.sparkSession.sparkContext.broadcast(np.minimum(_bucket_counts(texts, width), (1 << BUCKET_BITS) - 1).astype(np.uint32))
+    found = stored(_sketches(texts, width, percent, rarity), "set-sketches")
+    rarity.destroy()
     equal = stored(found.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("rep")), "equal-sets")
     # a different set can only be similar from this size on
     least = next(n for n in range(1, 101) if 100 * n >= percent * (n + 1)) if percent < 100 else None

@@ -68,6 +68,8 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
         yield row, data[at[row]: at[to]], at[row: to + 1] - at[row]
         row = to
+    # Arrow keeps what it freed, and the process goes on to other work
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
