@@ -73,6 +73,20 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
+def normal_chance(z: str | Column) -> Column:
+    """How likely a standard normal value is at least as far from 0 as ``z``.
+
+    This is erfc(x) at x = abs(z) / sqrt(2): by the power series of erf below 2, by the
+    continued fraction of erfc from there on, each worked out from its last term.
+    """
+    x = F.abs(_col(z)) / F.sqrt(F.lit(2.0))
+    last_first = F.sequence(F.lit(100), F.lit(1))
+    series = F.aggregate(last_first, F.lit(1.0), lambda v, n: 1.0 + v * 2.0 * x * x / (2 * n + 1))
+    fraction = F.aggregate(last_first, x, lambda v, n: x + n / 2 / v)
+    scale = F.exp(-x * x) / F.sqrt(F.pi())
+    return F.when(x < 2, 1 - 2 * x * scale * series).when(x >= 2, scale / fraction)
+
+
 def first_failing(columns: list[tuple[str, bool]]) -> Column:
     """Name of the first column (in the given order) that is null or NaN.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from math import erfc, log, sqrt
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.expressions import is_finite
+from airshed.functions.expressions import is_finite, normal_chance
 from airshed.operators.quantiles import exact_quantiles
 
 #: A sum of squares counts as smaller only beyond this part of all squares; less is rounding.
@@ -104,11 +104,7 @@ def long_term_trend(daily: DataFrame) -> DataFrame:
     stations = seasons.groupBy("location").agg(F.sum("n").alias("months"), F.sum(F.size("pairs")).cast("long").alias("pairs"), F.flatten(F.collect_list("pairs.slope")).alias("slopes"),
                                                F.sum(F.expr("aggregate(pairs, 0D, (total, p) -> total + p.way)")).alias("s"), F.sum("variance").alias("variance"))
 
-    @F.pandas_udf("double")
-    def chance(z):
-        return z.map(lambda x: erfc(abs(x) / sqrt(2)), na_action="ignore")
-
     slopes, half = F.sort_array("slopes"), F.expr("int(size(slopes) div 2)")
     median = F.when(F.col("pairs") > 0, (F.get(slopes, half) + F.get(slopes, F.expr("int((size(slopes) - 1) div 2)"))) / 2)
     z = F.when(F.col("variance") > 0, (F.col("s") - F.signum("s")) / F.sqrt("variance"))
-    return stations.select("location", "months", "pairs", median.alias("slope"), chance(z).alias("p_value"))
+    return stations.select("location", "months", "pairs", median.alias("slope"), normal_chance(z).alias("p_value"))

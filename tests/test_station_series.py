@@ -12,6 +12,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from airshed.functions.expressions import normal_chance
 from airshed.operators.gaps import filled_station_days
 from airshed.operators.levels import level_shifts, long_term_trend, stretches
 from airshed.operators.space import pollution_events
@@ -92,6 +93,12 @@ def test_level_shifts_follow_the_city(spark):
     assert level_shifts(daily(spark, rows).limit(0)).count() == 0
 
 
+def test_normal_chances(spark):
+    values = [0.0, 1e-9, 0.3, -1.0, 1.96, 2.828, 2.829, -3.5, 8.0, 30.0]
+    rows = spark.createDataFrame([(z,) for z in [*values, None]], "z double").select("z", normal_chance("z").alias("p")).collect()
+    assert all(r.p == (None if r.z is None else pytest.approx(math.erfc(abs(r.z) / math.sqrt(2)), rel=1e-11)) for r in rows)
+
+
 def test_trend_equals_all_pairs(spark):
     r = random.Random(1)
     # one value a month; whole numbers, so that some tie
