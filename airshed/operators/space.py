@@ -70,7 +70,7 @@ def pollution_surface(daily: DataFrame, year: int, month: int, cell: float = 0.0
 
     The estimate is the mean of those stations' values over the period, weighted by the
     inverse square of their distance (1 m at least).  Cells are ``cell`` degrees wide and
-    numbered from latitude and longitude 0.  Each station is sent to the cells around it
+    numbered from latitude and longitude 0, from -180 up to 180 degrees of longitude.  Each station is sent to the cells around it
     only; weights are summed before the shuffle.
     """
     points = _placed(period_rows(daily, year, month)).groupBy("location", "lat", "lon").agg(F.avg("avg_PM2_5").alias("value"))
@@ -78,10 +78,15 @@ def pollution_surface(daily: DataFrame, year: int, month: int, cell: float = 0.0
     # a circle is widest somewhat polewards of its centre; one that holds a pole spans all longitudes
     wide = F.when(F.abs("lat") + high < 90, F.degrees(F.asin(F.least(F.lit(1.0), sin(radius / EARTH_RADIUS) / F.cos(F.radians("lat")))))).otherwise(180.0)
 
-    def cells(at: str, reach: Column) -> Column:
-        return F.explode(F.sequence(F.floor((F.col(at) - reach) / cell) - 1, F.floor((F.col(at) + reach) / cell) + 1))
+    def cells(at: Column, reach: Column) -> Column:
+        return F.sequence(F.floor((at - reach) / cell) - 1, F.floor((at + reach) / cell) + 1)
 
-    near = (points.withColumn("lat_cell", cells("lat", F.lit(high))).withColumn("lon_cell", cells("lon", wide))
+    # a circle may cross the date line: its cells lie around the station's longitude or a full turn away
+    lon = F.pmod(F.col("lon") + 180, F.lit(360.0)) - 180
+    around = F.array_distinct(F.flatten(F.array(*[cells(lon + turn, wide) for turn in (-360, 0, 360)])))
+    on_map = F.filter(around, lambda x: ((x + 0.5) * cell >= -180) & ((x + 0.5) * cell < 180))
+
+    near = (points.withColumn("lat_cell", F.explode(cells(F.col("lat"), F.lit(high)))).withColumn("lon_cell", F.explode(on_map))
             .withColumns({"lat_mid": (F.col("lat_cell") + 0.5) * cell, "lon_mid": (F.col("lon_cell") + 0.5) * cell})
             .withColumn("metres", metres_between("lat", "lon", "lat_mid", "lon_mid")).where(F.col("metres") <= radius)
             .withColumn("weight", 1 / F.pow(F.greatest("metres", F.lit(1.0)), 2)))

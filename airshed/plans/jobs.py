@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import correlation, findings as findings_ops, forecasting, gaps, levels, quality, readings, selection, space, statistics, summaries as summaries_of
+from airshed.operators import comparison, correlation, findings as findings_ops, forecasting, gaps, levels, quality, readings, selection, space, statistics, summaries as summaries_of
 from airshed.operators.cleaning import clean_feed
 from airshed.operators.pairing import hourly_profile as hourly_of, join_coverage as coverage_of
 from airshed.operators.pairing import joined_readings as pairs_of, key_sums, nearest_weather_daily as nearest_weather
@@ -521,6 +521,11 @@ def filled_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.drop("others")
 
 
+def fair_station_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PM2.5 of each station as if all had reported on the same days."""
+    return comparison.fair_station_levels(daily_store(spark, tables_dir))
+
+
 def pollution_events(spark: SparkSession, tables_dir: str, limit: float = statistics.PM10_DAILY_LIMIT, radius: float = 2000.0) -> DataFrame:
     """City-wide events: high PM10 at several nearby stations on the same or following days."""
     return space.pollution_events(daily_store(spark, tables_dir), limit, radius)

@@ -64,6 +64,15 @@ def test_surface_weights_stations_by_distance(spark):
     assert pollution_surface(daily(spark, rows), 2020, 1).count() == 0
 
 
+def test_surface_crosses_the_date_line(spark):
+    rows = [(1, 0.0025, 179.9975, 0, 0.0, 10.0), (2, 0.0025, -179.9975, 0, 0.0, 30.0)]
+    got = {(r.lat_cell, r.lon_cell): r for r in pollution_surface(daily(spark, rows), 2022, 1, radius=600.0).collect()}
+    # a cell is 556 m wide; each side sees the station on the other
+    assert set(got) == {(0, 35998), (0, 35999), (0, -36000), (0, -35999), (-1, 35999), (1, 35999), (-1, -36000), (1, -36000)}
+    assert got[0, 35999].points == got[0, -36000].points == 2 and got[0, 35998].points == 1
+    assert got[0, 35999].pm2_5 == pytest.approx(10.0, abs=0.01)
+
+
 def test_forecast_ignores_the_day_itself_and_later_ones(spark):
     level = [20 + 15 * math.sin(n / 20) for n in range(200)]
     rows = [(s, 42.0, 23.0, n, 0.0, level[n] + s) for n in range(200) for s in range(5)] + [(9, 42.0, 23.0, 199, 0.0, 7.0)]

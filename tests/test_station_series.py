@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from airshed.functions.expressions import normal_chance
+from airshed.operators.comparison import fair_station_levels
 from airshed.operators.gaps import filled_station_days
 from airshed.operators.levels import level_shifts, long_term_trend, stretches
 from airshed.operators.space import pollution_events
@@ -196,3 +197,30 @@ def test_subtotals_weigh_every_station_day_once(spark):
     got = [(*r[:6], *[round(x, 9) for x in r[6:]]) for r in subtotal_report(daily(spark, rows)).collect()]
     assert len(got) == len(want) and set(got) == want
     assert subtotal_report(daily(spark, [])).count() == 0
+
+
+def test_fair_levels_equal_least_squares(spark):
+    # stations 0 to 5 and 10 to 12 never share a date; 20 and 21 meet on one; 30 is alone
+    rows = random_days(3, stations=6, days=40, share=0.3) + [(10 + x[0], *x[1:3], 100 + x[3], *x[4:]) for x in random_days(4, stations=3, days=9, share=0.6)]
+    rows += [(20, 0.0, 0.0, n, 0.0, 5.0 + n % 7) for n in range(200, 230)] + [(21, 0.0, 0.0, n, 0.0, 9.0 - n % 5) for n in range(229, 260)] + [(30, 0.0, 0.0, 300, 0.0, 4.0)]
+    values = station_values(rows, 5)
+    stations, dates = sorted({s for s, _ in values}), sorted({d for _, d in values})
+    a = np.zeros((len(values), len(stations) + len(dates)))
+    for k, (s, d) in enumerate(values):
+        a[k, stations.index(s)] = a[k, len(stations) + dates.index(d)] = 1
+    fit = np.linalg.lstsq(a, np.array(list(values.values())), rcond=None)[0]
+    groups = {s: 0 if s < 10 else 10 if s < 20 else 20 if s < 30 else 30 for s in stations}
+    got = {r.location: r for r in fair_station_levels(daily(spark, rows)).collect()}
+    assert set(got) == set(stations)
+    for k, s in enumerate(stations):
+        own = [v for (x, _), v in values.items() if x == s]
+        shared = {d for x, d in values if groups[x] == groups[s]}
+        fair = fit[k] + np.mean([fit[len(stations) + dates.index(d)] for d in shared])
+        assert (got[s].station_group, got[s].days) == (min(x for x in stations if groups[x] == groups[s]), len(own))
+        assert got[s].plain_PM2_5 == pytest.approx(np.mean(own)) and got[s].fair_PM2_5 == pytest.approx(fair, rel=1e-9)
+
+
+def test_fair_levels_of_equal_dates_and_none(spark):
+    same = fair_station_levels(daily(spark, [(s, 0.0, 0.0, n, 0.0, 3.0 * s + n * n % 11) for s in range(4) for n in range(20)])).collect()
+    assert len(same) == 4 and all(r.fair_PM2_5 == pytest.approx(r.plain_PM2_5) for r in same)
+    assert fair_station_levels(daily(spark, [])).count() == 0
