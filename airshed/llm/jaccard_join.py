@@ -186,11 +186,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         sets = found.where(f"n >= {least}").join(equal.select(F.col("rep").alias("id")), "id", "left_semi")
         boundary = _boundary(sets, percent)
         lists = _lists(sets, percent, boundary)
-        shared = lists.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
+        # aggregates are stored before their joins, which lets Spark split hot keys
+        shared = stored(lists.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key"), "keys-of-several")
         lists = stored(lists.join(shared, "key"), "shared-keys")
         # a partner has at least the needed size, and shares one element more than it was listed under to spare
-        enough = (lists.groupBy("id", "n").count().where((F.col("n") <= boundary) | (F.col("count") > F.expr(f"(n * {percent} + 99) div 100 div 20")))
-                  .select("id", (F.col("count") / F.col("n")).alias("common")))
+        enough = stored(lists.groupBy("id", "n").count().where((F.col("n") <= boundary) | (F.col("count") > F.expr(f"(n * {percent} + 99) div 100 div 20")))
+                  .select("id", (F.col("count") / F.col("n")).alias("common")), "sets-with-partners")
         labels = _join_lists(stored(lists.join(enough, "id"), "inverted-lists"), texts, width, percent)
     groups = equal.withColumn("component", F.col("rep"))
     if labels is not None:
@@ -240,7 +241,7 @@ def _join_lists(lists: DataFrame, texts: DataFrame, width: int, percent: int) ->
         if last:
             break
         labelled = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        mixed = stored(labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key"), "keys-of-several")
         open_lists = stored(labelled.join(mixed, "key"), "open-lists")
         pivots *= 2
     return labels

@@ -27,13 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round points each id's larger neighbours, then its smaller ones, at the
     smallest neighbour (the star contraction of Kiveris et al., 2014).  Minima are
-    combined before the shuffle and hot ids meet only in joins, which Spark splits.
+    combined before the shuffle and stored before the join, as Spark splits hot ids in
+    joins of stored tables but not in joins with an aggregate on the same key.
     """
     def contract(pairs: DataFrame, larger: bool) -> DataFrame:
         both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
         if larger:
             both = both.union(both.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        lowest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
         linked = both.join(lowest, "u")
         if larger:
             linked = linked.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
