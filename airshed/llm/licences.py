@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences that licences and licence notices consist of, by identifier.  ``#`` stands for any number.
+#: Sentences that licences and licence notices consist of, by identifier.
 SENTENCES = {
     "apache-licensed": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\")."],
     "apache-header": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
@@ -27,12 +27,27 @@ SENTENCES = {
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
     "gpl3-licensed": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."],
     "gpl2-licensed": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2."],
+    "gpl2-redistribute": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "lgpl21-redistribute": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "lgpl3-redistribute": [f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version." for what in ("program", "library")],
+    "agpl3-redistribute": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "gpl-redistribute": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc0": ["Licensed under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
     "bsd-redistribution": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+    "bsd-source": [f"{number}Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer." for number in ("1. ", "")],
+    "bsd-binary": [f"{number}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution." for number in ("2. ", "")],
+    "bsd-names": [f"{number}Neither the name of the {holder} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+                  for holder in ("copyright holder", "copyright owner", "author", "University") for number in ("3. ", "")],
+    "bsd-disclaimer": ["THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."],
+    "isc-grant": [f"Permission to use, copy, modify, {word} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for word in ("and/or", "and")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "epl2": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+             "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html"],
+    "epl1": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"],
     "mpl2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "all-rights": ["All rights reserved."],
 }
@@ -48,21 +63,39 @@ RULES = [
     ("MIT", ["mit-grant"]),
     ("MIT", ["mit-released"]),
     ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    ("GPL-2.0-or-later", ["gpl2-redistribute"]),
+    ("LGPL-2.1-or-later", ["lgpl21-redistribute"]),
+    ("LGPL-3.0-or-later", ["lgpl3-redistribute"]),
+    ("AGPL-3.0-or-later", ["agpl3-redistribute"]),
     ("GPL-3.0-only", ["gpl3-licensed"]),
     ("GPL-2.0-only", ["gpl2-licensed"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
+    ("BSD-3-Clause", ["all-rights", "bsd-redistribution", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["all-rights", "bsd-redistribution", "bsd-source", "bsd-binary", "bsd-disclaimer"]),
+    ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-disclaimer"]),
     ("BSD", ["all-rights", "bsd-redistribution"]),
     ("BSD", ["bsd-redistribution"]),
     ("MPL-2.0", ["mpl2"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("EPL-2.0", ["epl2"]),
+    ("EPL-1.0", ["all-rights", "epl1"]),
+    ("EPL-1.0", ["epl1"]),
     ("LicenseRef-all-rights-reserved", ["all-rights"]),
 ]
-#: A sentence ends at a line break with a blank line or a capital after it, or at a mark followed by a blank.
-_BREAKS = r"(?<=[.:!?])[ \t\r\n]+|[\r\n]+[ \t]*(?=\p{Lu})|[ \t]*\r?\n[ \t]*\r?\n\s*"
+# every licence may also be named by a line with its SPDX identifier
+for _licence in sorted({licence for licence, _ in RULES}):
+    SENTENCES[f"spdx-{_licence}"] = [f"SPDX-License-Identifier: {_licence}"]
+    RULES.append((_licence, [f"spdx-{_licence}"]))
+#: A sentence ends at a line break with a blank line or a capital after it, at a mark followed by a blank, or with the line of an SPDX identifier.
+_BREAKS = r"(?<=[.:!?])[ \t\r\n]+|[\r\n]+(?<=SPDX-License-Identifier: [^\r\n]{1,80}[\r\n]{1,4})|[\r\n]+[ \t]*(?=\p{Lu})|[ \t]*\r?\n[ \t]*\r?\n\s*"
 #: Every known sentence holds one of these words.
-_HINTS = r"(?i)licen[sc]|permission|redistribut|copyright|reserved|as is"
+_HINTS = r"(?i)licen[sc]|permission|redistribut|copyright|reserved|as is|public domain"
 
 
 def _plain(sentence: F.Column) -> F.Column:

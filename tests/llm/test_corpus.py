@@ -203,12 +203,18 @@ limitations under the License."""
     for licence, wanted in licences.RULES:
         for k in range(max(len(licences.SENTENCES[name]) for name in wanted)):
             said = [licences.SENTENCES[name][k % len(licences.SENTENCES[name])] for name in wanted]
-            notices += [(licence, "\n".join(textwrap.fill(s, width, break_on_hyphens=False) for s in said)) for width in (40, 61, 72, 79)]
+            notices += [(licence, "\n".join(textwrap.fill(s, width, break_on_hyphens=False, break_long_words=False) for s in said)) for width in (40, 61, 72, 79)]
     docs = spark.createDataFrame([(i, f"Some words.\n\n{text}\n\nMore words.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
     found = sorted((r.doc_id, r.licence) for r in licences.stated_licences(docs).collect())
     assert found == [(i, licence) for i, (licence, _) in enumerate(notices)]
 
 
+def test_licence_in_the_head_of_a_source_file(spark):
+    rows = [(1, "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}"), (2, "# SPDX-License-Identifier: MIT\n\nimport os"), (3, "SPDX-License-Identifier: Unheard-of-1.0\nx = 1")]
+    found = licences.stated_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "GPL-2.0-only"), (2, "MIT")]
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(words(40, i, a)), code, "") for i in range(160) for code, a in [[("en", "aehtwo"), ("de", "aehtcz"), ("es", "osaljd"), ("fr", "osaluq")][i % 4]]]
     docs = spark.createDataFrame(rows + [(900, None, "en", ""), (901, "12 !", "en", "")], DOCS)
