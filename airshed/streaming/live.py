@@ -9,6 +9,7 @@ settled by a closing line (:func:`closing_line`).
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -93,16 +94,16 @@ class Watch:
 
     def advance(self, to: int) -> Iterator[tuple]:
         """Evaluate every full hour up to ``to``; yields (start, end or ``RUNNING``, hours, peak) of alerts that began, went on or ended."""
-        changed = False
+        changed, ordered = False, sorted(self.hours)
         while self.done < to:
-            if not self.length and not any(h <= self.done for h in self.hours):
+            if not self.length and not any(h in self.hours for h in range(self.done - 24, self.done + 1)):
                 # nothing to evaluate before the hour after the next reading
-                self.done = min([to, *self.hours])
+                after = bisect_right(ordered, self.done)
+                self.done = min([to, *ordered[after:after + 1]])
                 if self.done == to:
                     break
             self.done += 1
-            self.hours = {h: x for h, x in self.hours.items() if h >= self.done - 24}
-            known = [x for h, x in self.hours.items() if h < self.done]
+            known = [self.hours[h] for h in range(self.done - 24, self.done) if h in self.hours]
             n = sum(x[0] for x in known)
             mean = sum(x[1] for x in known) / n if n else None
             if mean is not None and mean > self.limit + 1e-9:
@@ -112,6 +113,7 @@ class Watch:
             elif self.length:
                 yield self.start, self.done, self.length, self.peak
                 self.length, changed = 0, False
+        self.hours = {h: x for h, x in self.hours.items() if h >= self.done - 24}
         if changed:
             yield self.start, RUNNING, self.length, self.peak
 

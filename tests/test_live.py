@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from airshed.operators.cleaning import clean_feed
 from airshed.schemas import POLLUTION, WEATHER
 from airshed.streaming import closing_line, feed_line_stream, latest_alerts, run_live_alerts, run_live_pairing
 from airshed.streaming.ingest import feed_table_schema
+from airshed.streaming.live import RUNNING, Watch
 
 START, RAW = dt.datetime(2023, 12, 30, 22, 58), "/raw/archive"
 
@@ -120,3 +122,13 @@ def test_live_alerts_equal_every_hour_looked_at(spark, scratch, seed):
     run_job()
     got = [(*x[:4], round(x.peak_PM10, 6)) for x in latest_alerts(spark.read.parquet(out)).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_years_that_arrive_at_once_take_time_in_proportion():
+    hours = 30_000
+    watch = Watch(50.0, {h: (2, 120.0 if h % 100 < 50 else 20.0) for h in range(hours)}, 0, 0, 0, 0.0)
+    began = time.perf_counter()
+    news = list(watch.advance(hours + 48))
+    assert time.perf_counter() - began < 5
+    assert len(news) == hours // 100 and not any(end == RUNNING for _, end, *_ in news)
+    assert news[0] == (1, 55, 54, 60.0) and not watch.hours
