@@ -45,15 +45,14 @@ def duplicate_join_keys(pollution_rows: DataFrame, weather_rows: DataFrame) -> D
 
     ``rows`` counts the lines, ``sensors`` the distinct sensors among them.
     """
+    # each feed on its own: a task then holds the keys of one feed only, without its name
     sides = [
-        clean_feed(rows, feed, extra=("sensor_id",)).select(F.lit(feed.name).alias("feed"),
-                                                            *JOIN_KEYS, "sensor_id")
+        clean_feed(rows, feed, extra=("sensor_id",)).groupBy(*JOIN_KEYS)
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("sensor_id").alias("sensors"))
+        .where(F.col("rows") >= 2).select(F.lit(feed.name).alias("feed"), *JOIN_KEYS, "rows", "sensors")
         for feed, rows in ((POLLUTION, pollution_rows), (WEATHER, weather_rows))
     ]
-    both = sides[0].unionByName(sides[1])
-    return (both.groupBy("feed", *JOIN_KEYS)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("sensor_id").alias("sensors"))
-            .where(F.col("rows") >= 2))
+    return sides[0].unionByName(sides[1])
 
 
 _FILE_MONTH = r"^(\d{4})-(\d{2})"

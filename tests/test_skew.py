@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators.pairing import daily_means, joined_readings
+from airshed.operators.quality import duplicate_join_keys
+from airshed.schemas import POLLUTION, WEATHER
+from airshed.streaming.ingest import feed_table_schema
 
 HOT = dt.datetime(2023, 5, 1, 12, 0, 0)
 
@@ -48,3 +51,12 @@ def test_daily_plan_never_joins_or_expands(spark):
     # both aggregations combine map-side before their shuffle
     assert text.count("functions=[partial_sum") == 2
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
+def test_duplicate_keys_are_grouped_per_feed(spark):
+    text = _plan(duplicate_join_keys(*(spark.createDataFrame([], feed_table_schema(f)) for f in (POLLUTION, WEATHER))))
+    assert text.index("Union") < text.index("HashAggregate")
