@@ -52,14 +52,16 @@ def outlier_readings(readings: DataFrame, hours: float = 12, factor: float = 8)
     distances from it.  A value more than ``factor`` times the spread away is an outlier;
     its row appears as often as it was reported.  Infinite values are left out.
 
-    Repeated values are counted before the shuffle.  A sensor's time line is cut into
+    Repeated readings are counted before the shuffle.  A sensor's time line is cut into
     stretches, with the values near a border in both, so no sensor is bound to one task.
     """
     near = int(hours * 3_600_000_000)
     stretch = max(1, STRETCH * 2 * near)
     measures = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("PM10", "PM2_5")]))
-    counted = (readings.select("sensor_id", "location", "timestamp", measures).where(is_finite("value"))
-               .groupBy("sensor_id", "location", "timestamp", "measure", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("at", microseconds("timestamp")))
+    # both measures are still in one row here, which halves what a task holds
+    repeats = readings.groupBy("sensor_id", "location", "timestamp", "PM10", "PM2_5").agg(F.count(F.lit(1)).alias("n"))
+    counted = (repeats.select("sensor_id", "location", "timestamp", "n", measures).where(is_finite("value"))
+               .withColumn("at", microseconds("timestamp")))
     dealt = counted.withColumn("stretch", F.explode(F.sequence(F.floor((F.col("at") - near) / stretch), F.floor((F.col("at") + near) / stretch))))
 
     def find(part: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.pairing import daily_means, joined_readings
 from airshed.operators.quality import duplicate_join_keys
+from airshed.operators.readings import outlier_readings
 from airshed.schemas import POLLUTION, WEATHER
 from airshed.streaming.ingest import feed_table_schema
 
@@ -60,3 +61,8 @@ def _plan(df) -> str:
 def test_duplicate_keys_are_grouped_per_feed(spark):
     text = _plan(duplicate_join_keys(*(spark.createDataFrame([], feed_table_schema(f)) for f in (POLLUTION, WEATHER))))
     assert text.index("Union") < text.index("HashAggregate")
+
+
+def test_readings_are_counted_before_their_measures_are_parted(spark):
+    text = _plan(outlier_readings(spark.createDataFrame([], "sensor_id long, location long, timestamp timestamp_ntz, PM10 double, PM2_5 double")))
+    assert "HashAggregate" in text[text.rindex("Generate"):]
