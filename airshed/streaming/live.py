@@ -1,8 +1,8 @@
 """Live jobs on both feeds while they run: pairing readings, and alerts on a day's mean.
 
 Each feed arrives in the order of its timestamps.  What can't change any more is told by
-Spark's watermark: the latest time seen in every feed, less a ``delay`` for lines of one
-instant that are split over batches.  The last readings of a feed that ends for good are
+the latest time seen in every feed, less a ``delay`` for lines of one instant that are split
+over batches.  The last readings of a feed that ends for good are
 settled by a closing line (:func:`closing_line`).
 """
 
@@ -16,13 +16,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airshed.functions.expressions import is_finite
 from airshed.operators.pairing import microseconds
 from airshed.operators.statistics import PM10_DAILY_LIMIT
-from airshed.schemas import FEEDS, Feed
+from airshed.schemas import FEEDS, POLLUTION, WEATHER, Feed
 from airshed.streaming.ingest import feed_table_schema
 
 #: Seconds of a site's time line that one task pairs.
@@ -48,30 +48,77 @@ def _with_time(lines: DataFrame, name: str) -> DataFrame:
     return lines.withColumn(name, F.timestamp_micros(microseconds("timestamp")))
 
 
-def live_pairs(pollution: DataFrame, weather: DataFrame, tolerance: int = 2, delay: str = "1 minute") -> DataFrame:
-    """Every clean particulate reading with all weather of its site at most ``tolerance`` seconds away.
+def _reading(feed_lines: DataFrame, is_pm: bool) -> DataFrame:
+    """Clean readings of either feed in one shape; the measures of the other feed are null."""
+    own = POLLUTION.clean_measures if is_pm else WEATHER.clean_measures
+    measures = [(F.col(m) if m in own else F.lit(None).cast("double")).alias(m) for m in (*POLLUTION.clean_measures, *WEATHER.clean_measures)]
+    return feed_lines.select(F.lit(is_pm).alias("is_pm"), "location", "lat", "lon", "timestamp", *measures)
 
-    A reading without any has null weather and is passed on as soon as none can come any
-    more.  Spark keeps a line only until then, so the state is bounded however long the
-    job runs.  A busy site's time line is cut into slots that different tasks pair; weather near a border is in both.
+
+def _slot(time: str) -> F.Column:
+    return F.expr(f"unix_date(to_date({time})) * {86_400 // SLOT}L + floor((hour({time}) * 3600 + minute({time}) * 60 + second({time})) / {SLOT})")
+
+
+def live_pairs(readings: DataFrame, settled: F.Column, tolerance: int) -> DataFrame:
+    """The pairs that new readings make, and the particulate readings that can't find weather any more.
+
+    ``readings`` holds the new ones of both feeds and those kept from before (``seen``), whose pairs among
+    each other are known.  Particulate readings before ``settled`` get no more weather.  A busy site's time
+    line is cut into slots that different tasks pair; weather near a border is in both.
     """
-    slots = [F.floor(F.unix_micros("weather_time") / 1_000_000 / SLOT + sign * tolerance / SLOT) for sign in (-1, 1)]
-    pm = _with_time(pollution, "time").withWatermark("time", delay).withColumn("slot", F.floor(F.unix_micros("time") / 1_000_000 / SLOT))
-    wx = (_with_time(weather, "weather_time").withWatermark("weather_time", delay)
-          .select(F.col("location").alias("site"), F.col("timestamp").alias("weather_timestamp"), "temperature", "humidity", "pressure", "weather_time", F.explode(F.sequence(*slots)).alias("weather_slot")))
-    near = F.expr(f"location = site AND slot = weather_slot AND weather_time >= time - INTERVAL {tolerance} SECONDS AND weather_time <= time + INTERVAL {tolerance} SECONDS")
-    return pm.join(wx, near, "left_outer").select("location", "lat", "lon", "timestamp", "PM10", "PM2_5", "weather_timestamp", "temperature", "humidity", "pressure")
+    reach = f"INTERVAL {tolerance} SECONDS"
+    pm = readings.where("is_pm").select("location", "lat", "lon", "timestamp", "PM10", "PM2_5", "seen", _slot("timestamp").alias("slot"))
+    wx = readings.where("NOT is_pm").select(F.col("location").alias("site"), F.col("timestamp").alias("weather_timestamp"), "temperature", "humidity", "pressure", F.col("seen").alias("weather_seen"),
+                                            F.explode(F.sequence(_slot(f"timestamp - {reach}"), _slot(f"timestamp + {reach}"))).alias("weather_slot"))
+    near = F.expr(f"location = site AND slot = weather_slot AND weather_timestamp BETWEEN timestamp - {reach} AND timestamp + {reach}")
+    alone = F.col("weather_timestamp").isNull()
+    return (pm.join(wx, near, "left_outer").where((alone & (F.col("timestamp") < settled)) | (~alone & ~(F.col("seen") & F.col("weather_seen"))))
+            .select("location", "lat", "lon", "timestamp", "PM10", "PM2_5", "weather_timestamp", "temperature", "humidity", "pressure"))
+
+
+def _pair_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, kept: str, tolerance: int, delay: int) -> None:
+    readings = batch.withColumn("seen", F.lit(False))
+    if batch_id:
+        readings = readings.unionByName(spark.read.schema(batch.schema).parquet(f"{kept}/{(batch_id - 1) % 2}").withColumn("seen", F.lit(True)))
+    readings = readings.persist()
+    try:
+        # the latest readings of both feeds are always kept, so the clocks never go back
+        clocks = [r.latest for r in readings.groupBy("is_pm").agg(F.max("timestamp").alias("latest")).collect()]
+        # as long as one feed is silent, everything waits
+        settled, weather_settled = (F.to_timestamp_ntz(F.lit(str(min(clocks) - dt.timedelta(seconds=delay + n * tolerance)) if len(clocks) == 2 else None)) for n in (1, 2))
+        live_pairs(readings, settled, tolerance).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # weather stays longer, so that a kept reading still has all its partners beside it
+        gone = F.col("timestamp") < F.when(F.col("is_pm"), settled).otherwise(weather_settled)
+        readings.where(~F.coalesce(gone, F.lit(False))).drop("seen").write.mode("overwrite").parquet(f"{kept}/{batch_id % 2}")
+    finally:
+        readings.unpersist()
+
+
+def run_live_pairing(pollution: DataFrame, weather: DataFrame, output: str, checkpoint: str, tolerance: int = 2, available_now: bool = True, delay: int = 60) -> StreamingQuery:
+    """Append every clean particulate reading with all weather of its site at most ``tolerance`` seconds away to the table at ``output``.
+
+    A reading without any has null weather and is passed on as soon as none can come any more: once both
+    feeds are more than ``delay`` seconds past it.  Only readings that may still find a partner are kept, in
+    two small tables in the checkpoint folder that take turns, so they are few however long the job runs.
+    Each batch is joined as a whole and writes its own partition (``batch``) of ``output``.  A batch that is
+    run again after a stop replaces its own rows, so none is lost or repeated.
+    """
+    spark = pollution.sparkSession
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _pair_batch(spark, batch, batch_id, output, f"{checkpoint}/readings", tolerance, delay)
 
-def run_live_pairing(pollution: DataFrame, weather: DataFrame, output: str, checkpoint: str, tolerance: int = 2, available_now: bool = True) -> StreamingQuery:
-    """Append the pairs of two streams of clean readings to the Parquet table at ``output``, each once, also across restarts."""
-    return _appended(live_pairs(pollution, weather, tolerance), output, checkpoint, available_now)
+    writer = _reading(pollution, True).unionByName(_reading(weather, False)).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _triggered(writer, available_now).start()
 
 
 def _appended(rows: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output)
+    return _triggered(writer, available_now).start(output)
+
+
+def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
 def _hourly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

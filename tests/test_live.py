@@ -79,6 +79,28 @@ def test_live_pairs_equal_all_pairs(spark, scratch, seed):
     assert got == want
 
 
+def test_live_pairing_keeps_few_readings_and_repeats_none_after_a_stop(spark, scratch):
+    folders = [(feed, os.path.join(scratch, feed.name)) for feed in (POLLUTION, WEATHER)]
+    out, checkpoint = os.path.join(scratch, "pairs"), os.path.join(scratch, "checkpoint")
+
+    def run():
+        run_live_pairing(*(clean_feed(feed_line_stream(spark, folder, feed, RAW, files_per_trigger=1), feed) for feed, folder in folders), out, checkpoint).awaitTermination()
+        return Counter((x.timestamp, x.weather_timestamp) for x in spark.read.parquet(out).collect())
+
+    for part in range(3):
+        for feed, folder in folders:
+            step = 1 if feed is POLLUTION else 2
+            land(folder, lines_of(spark, feed, [(START + dt.timedelta(minutes=k), 1, 1.0) for k in range(100 * part, 100 * part + 100, step)]))
+    found = run()
+    # the last minutes are still open; every other reading is given out, half of them without weather
+    assert 296 <= sum(found.values()) <= 300 and max(found.values()) == 1 and sum(w is None for _, w in found) >= 147
+    assert 0 < spark.read.parquet(f"{checkpoint}/readings/0").count() <= 6
+    # as if the job had stopped before it noted the last batch as done
+    for name in ("2", ".2.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run() == found
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_live_alerts_equal_every_hour_looked_at(spark, scratch, seed):
     r = random.Random(seed)
