@@ -26,6 +26,8 @@ from airshed.operators.pairing import READING_KEYS, daily_from_key_sums, key_sum
 from airshed.schemas import POLLUTION, WEATHER
 from airshed.sources.store import write_daily
 
+#: Reading keys that one task adds up.
+TASK_KEYS = 250_000
 _SUM_COLUMNS = ("pm_n", "wx_n", "sum_PM10", "sum_PM2_5", "sum_temperature", "sum_humidity", "sum_pressure")
 
 
@@ -50,7 +52,9 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sums_di
     months = [(r["year"], r["month"]) for r in sums.where(F.col("batch") == batch_id).select("year", "month").distinct().collect()]
     if months:
         touched = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-        whole = sums.where(touched).groupBy(*READING_KEYS).agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS])
+        found = sums.where(touched)
+        # the months may hold far more than the batch, so the number of tasks follows their size
+        whole = found.repartition(-(-found.count() // TASK_KEYS), *READING_KEYS).groupBy(*READING_KEYS).agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS])
         write_daily(daily_from_key_sums(whole), output, replace="partitions")
 
 
