@@ -111,7 +111,9 @@ def normal_uri(c: str | Column) -> Column:
 
 def read_file_path(c: str | Column = "_metadata.file_path") -> Column:
     """The plain path of the file a row was read from; Spark gives it percent-encoded."""
-    return normal_uri(F.url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B"))))
+    # decoding costs more than reading a line, and few paths need it; doubled slashes only follow a scheme
+    path = F.replace(_col(c), F.lit(":///"), F.lit(":/"))
+    return F.when(F.contains(path, F.lit("%")), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def file_name(path: str | Column) -> Column:

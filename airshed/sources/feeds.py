@@ -8,7 +8,8 @@ a predicate on ``source_file``, so it is the same for both inputs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +46,10 @@ def select_feed_rows(readings: DataFrame, raw_dir: str, feed: Feed) -> DataFrame
 def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     """Read a feed's headered CSV files from ``raw_dir`` with declared types.
 
-    * Only top-level files whose name contains the feed token are read (the
-      glob restricts the listing; the predicate drops anything from deeper
-      folders a glob might reach).  Zero-byte files contribute nothing.
-    * Every file's header is checked against the first one
+    * Only top-level files whose name contains the feed token are read: the
+      predicate on the path drops files of deeper folders from the listing
+      before any is opened.  Zero-byte files contribute nothing.
+    * Every file's header is checked against the first one with data
       (``enforceSchema=false``); a file whose columns are in another order
       fails the job instead of silently swapping values.
     * Cells are read as text and converted with ``try_cast``: an unparsable
@@ -56,25 +57,22 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
       whole column turning into strings.
     * Columns are picked by name; extra columns in the files are ignored.
     """
-    pattern = normal_dir(raw_dir) + f"/*{feed.token}*"
-    try:
-        raw = (
-            spark.read
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("inferSchema", False)
-            .option("pathGlobFilter", f"*{feed.token}*")
-            .csv(pattern)
-        )
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise FileNotFoundError(
-            f"no readable '{feed.token}' file directly in {raw_dir}: {exc}") from exc
-    missing = [c for c in ("location", "lat", "lon", "timestamp", *feed.measures) if c not in raw.columns]
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = _literal(normal_dir(raw_dir))
+    pattern = Path(f"{folder}/*{feed.token}*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    if not len(found):
+        raise FileNotFoundError(f"no '{feed.token}' file directly in {raw_dir}")
+    filled = next((f.getPath().toString() for f in found if f.isFile() and f.getLen() and f.getPath().getName()[0] not in "._"), None)
+    reader = spark.read.option("header", True).option("enforceSchema", False)
+    columns = reader.csv(_literal(filled)).columns if filled else []
+    missing = [c for c in ("location", "lat", "lon", "timestamp", *feed.measures) if c not in columns]
     if missing:
         raise ValueError(f"{feed.name} files lack required columns {missing}")
-    cols = [c for c in feed.header if c in raw.columns]
+    # listed as one folder, since Spark looks up each path of a pattern on its own
+    raw = (reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+           .option("recursiveFileLookup", True).option("pathGlobFilter", f"*{feed.token}*").csv(folder))
+    cols = [c for c in feed.header if c in columns]
     typed = [F.expr(f"try_cast(`{c}` AS {RAW_TYPES.get(c, T.StringType()).simpleString()})").alias(c)
              for c in cols]
     source = read_file_path()
@@ -82,6 +80,11 @@ def read_feed_csv(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     return select_feed_rows(out, qualify(spark, raw_dir), feed)
 
 
+def _literal(path: str) -> str:
+    """A path that Spark takes as it is, without looking for patterns in it."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def feed_lines_of_texts(files: DataFrame, raw_dir: str, feed: Feed) -> DataFrame:
     """A feed's lines from a table of whole files (``path``, ``content``), with declared types.
 

@@ -125,3 +125,16 @@ def test_listing_counts_zero_byte_and_nested_files(spark, raw):
     assert counts["weather"][0] == 1  # the zero-byte weather file is not counted
     assert listing.where("bytes = 0").count() == 1
     assert isinstance(listing.first().modified, dt.datetime)
+
+
+def test_many_csv_files_are_listed_as_one_folder(spark, scratch):
+    header = ",".join(POLLUTION.header)
+    os.makedirs(os.path.join(scratch, "year=2022"))
+    for k in range(40):
+        with open(os.path.join(scratch, f"2023 {k}%_sds011sof.csv"), "w") as f:
+            f.write(f"{header}\n{k},SDS011,1,42.0,23.0,2023-01-01T00:00:00,1.0,,,2.0,,\n")
+    with open(os.path.join(scratch, "year=2022", "old_sds011sof.csv"), "w") as f:
+        f.write("P1,lat\n1.0,2.0\n")  # another header, in a deeper folder
+    lines = read_feed_csv(spark, scratch, POLLUTION)
+    assert sorted(x.sensor_id for x in lines.collect()) == list(range(40))
+    assert "InMemoryFileIndex(1 paths)" in lines._jdf.queryExecution().executedPlan().toString()
