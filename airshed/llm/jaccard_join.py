@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import connected_components, stored
+from airshed.llm.tables import connected_components, stored, stored_alone
 from airshed.llm.words import text_slices, word_sets
 
 BUCKET_BITS = 18
@@ -175,6 +175,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     numbers; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    groups = stored_alone(docs.sparkSession, lambda: _groups(texts, width, percent), "similar-groups")
+    return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n_shingles, component_id) for every text."""
     rarity = texts.sparkSession.sparkContext.broadcast(np.minimum(_bucket_counts(texts, width), (1 << BUCKET_BITS) - 1).astype(np.uint32))
     found = stored(_sketches(texts, width, percent, rarity), "set-sketches")
     rarity.destroy()
@@ -197,7 +203,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     if labels is not None:
         groups = equal.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     return (found.select("id", "n", "f1", "f2").join(groups.select("n", "f1", "f2", "component"), ["n", "f1", "f2"], "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+            .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
 
 def _join_lists(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:

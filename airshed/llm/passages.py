@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import stored
+from airshed.llm.tables import stored, stored_alone
 from airshed.llm.words import runs_of, text_bytes, text_slices, words_of
 
 GAP_COST = 0.1
@@ -224,6 +224,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 6,
     other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    found = stored_alone(docs.sparkSession, lambda: _passages(texts, min_words, seed_words, window), "passages")
+    return found.select(F.col("id").alias(id_col), F.col("begin").alias("begin_word"), F.col("end").alias("end_word"), F.col("other").alias("source_id"),
+                        F.col("other_begin").alias("source_begin_word"), F.col("other_end").alias("source_end_word"))
+
+
+def _passages(texts: DataFrame, min_words: int, seed_words: int, window: int) -> DataFrame:
     seeds = stored(_seeds(texts, seed_words, window), "passage-seeds")
     # Spark splits a hot seed only in joins with a table that is read, not with an aggregate
     first = stored(seeds.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last"), F.count(F.lit(1)).alias("holders"))
@@ -234,9 +240,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40, seed_words: int = 6,
     coded = _coded(texts)
     parts = stored(_aligned(_chained(shared.where("id > other").join(places, "seed"), seed_words), coded, seed_words), "passage-parts")
     again = _aligned(_chained(_earlier_holders(shared, _unexplained(shared, parts, min_words, seed_words + window)), seed_words), coded, seed_words)
-    merged = _merged(parts.union(again), min_words)
-    return merged.select(F.col("id").alias(id_col), F.col("begin").alias("begin_word"), F.col("end").alias("end_word"), F.col("other").alias("source_id"),
-                         F.col("other_begin").alias("source_begin_word"), F.col("other_end").alias("source_end_word"))
+    return _merged(parts.union(again), min_words)
 
 
 def _unexplained(shared: DataFrame, parts: DataFrame, min_words: int, most_apart: int) -> DataFrame:
@@ -257,13 +261,12 @@ def _earlier_holders(shared: DataFrame, stretches: DataFrame) -> DataFrame:
 
     The holders of a very common seed are dealt to groups, and the one before is looked up within a group.
     """
-    wanted = stored(shared.join(stored(stretches, "unexplained-stretches"), "id").where("pos BETWEEN begin AND end").select("seed", "id", "pos"), "unexplained-seeds")
     group = F.pmod(F.xxhash64("id"), F.ceil(F.col("holders") / HOLDERS))
-    holders = (shared.join(stored(wanted.select("seed").distinct(), "seeds-looked-up"), "seed", "left_semi")
-               .groupBy("seed", "id", group.alias("group")).agg(F.min("pos").alias("place")))
-    before = F.lag(F.struct("id", "place")).over(Window.partitionBy("seed", "group").orderBy("id"))
-    found = stored(holders.withColumn("before", before).where("before IS NOT NULL").select("seed", "id", F.col("before.id").alias("other"), F.col("before.place").alias("first_pos")), "holders-before")
-    return wanted.join(found, ["seed", "id"])
+    # the largest smaller id, at its first place; one pass over all shared seeds, however many holders the wanted ones have
+    earlier = Window.partitionBy("seed", group).orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    before = shared.select("id", "pos", F.max(F.struct("id", (-F.col("pos")).alias("back"))).over(earlier).alias("before")).where("before IS NOT NULL")
+    return (before.join(stored(stretches, "unexplained-stretches"), "id").where("pos BETWEEN begin AND end")
+            .select("id", F.col("before.id").alias("other"), "pos", (-F.col("before.back")).alias("first_pos")))
 
 
 def _merged(found: DataFrame, min_words: int) -> DataFrame:

@@ -3,25 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans.workspace import new_table_path
 
 #: Rows whose texts are looked at together.
 ROWS_AT_ONCE = 1000
+#: Folders that ``stored`` wrote for the result that ``stored_alone`` is making.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps survive lost executors and repeat no work."""
     path = new_table_path(df.sparkSession, name)
+    if (others := _on_the_way.get()) is not None:
+        others.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then remove the tables that it stored on the way, as nothing reads them any more."""
+    made: list[str] = []
+    try:
+        before = _on_the_way.set(made)
+        try:
+            result = make()
+        finally:
+            _on_the_way.reset(before)
+        return stored(result, name)
+    finally:
+        Path = spark._jvm.org.apache.hadoop.fs.Path
+        for path in made:
+            Path(path).getFileSystem(spark._jsc.hadoopConfiguration()).delete(Path(path), True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id of ``edges`` (a, b): the smallest id that links reach.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from airshed.llm import bpe, jaccard_join, languages, licences, packing, passages, quality, threshold_search, toxicity, tree_search
 from airshed.llm.tables import class_sample
+from airshed.plans.workspace import shared_dir
 
 DOCS = "doc_id long, text string, lang string, id string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -113,6 +114,33 @@ def test_passages_equal_brute_force(spark, monkeypatch, holders):
         assert want == found.get(i, set())
 
 
+def test_earlier_holders_are_looked_up_without_joining_all_of_them(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(passages, "stored", noted)
+    shared = spark.createDataFrame([(7, i, 10 * i + again, 1, 8) for i in (1, 2, 5, 9) for again in (0, 3)], "seed long, id long, pos int, other long, holders long")
+    found = passages._earlier_holders(shared, spark.createDataFrame([(5, 51, 60), (9, 0, 99), (1, 0, 99)], "id long, begin int, end int"))
+    noted(found, "result")
+    assert sorted(map(tuple, found.select("id", "other", "pos", "first_pos").collect())) == [(5, 2, 53, 20), (9, 5, 90, 50), (9, 5, 93, 50)]
+    assert sum(plan.count("Join ") for plan in plans) == 1
+
+
+@pytest.mark.parametrize("operator", [jaccard_join.similar_groups, passages.repeated_passages])
+def test_only_the_result_stays_in_the_shared_folder(spark, docs, operator):
+    def tables():
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/airshed")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return {f.getPath().getName() for f in files.listStatus(path)} if files.exists(path) else set()
+
+    before = tables()
+    assert operator(docs).count()
+    assert len(tables() - before) == 1 and before <= tables()
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from hashlib import sha256
 
